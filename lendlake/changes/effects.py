@@ -5,17 +5,14 @@ it touches or none. Requests are summed up per row before they meet a table, and
 request touches is left as it is.
 """
 
-from collections.abc import Mapping
 from datetime import date
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendlake.changes.outcomes import CREATES_IN, accepted, creates_row
 from lendlake.functions.loans import needs_sweep
 from lendlake.schema import BORROWED, DAY, INT, OVERDUE, RETURNED
-from lendlake.scratch import materialize_measured
 from lendlake.sources.requests import (
     ADD_BOOK,
     ADD_MEMBER,
@@ -34,18 +31,15 @@ from lendlake.tables import CLOSED_LOANS, OPEN_LOANS, Change, Tables
 EDITED_BOOK_COLUMNS = ("title", "shelf_location", "total_copies")
 EDITED_MEMBER_COLUMNS = ("full_name", "phone", "address")
 
-Tally = Mapping[str, Any]
-
 
 def enact(tables: Tables, outcomes: DataFrame) -> Change:
     """Apply the accepted requests among `outcomes`."""
-    outcomes, tally = materialize_measured(
-        outcomes,
-        **{kind: F.count_if(accepted(kind)) for kind in KINDS},
-        **{table.id: F.max(F.when(of_kind(kind) & creates_row(), F.col(table.id))) for kind, table in CREATES_IN.items()},
-        last_return=F.max(F.when(accepted(RETURN), F.col("seq"))),
-        last_return_day=F.max(F.when(accepted(RETURN), F.unix_date("business_date"))),
-    )
+    tally = outcomes.agg(
+        *[F.count_if(accepted(kind)).alias(kind) for kind in KINDS],
+        *[F.max(F.when(creates_row(kind), F.col(table.id))).alias(table.id) for kind, table in CREATES_IN.items()],
+        F.max(F.when(accepted(RETURN), F.col("seq"))).alias("last_return"),
+        F.max(F.when(accepted(RETURN), F.col("business_date"))).alias("last_return_date"),
+    ).first()
     if tally[DELETE_BOOK]:
         tables = tables.recording(tables.last_ids(["books"]))
     tables = tables.recording(
@@ -74,7 +68,7 @@ def _edited(names: tuple[str, ...]) -> dict[str, Column]:
     return {name: F.coalesce(F.col("edit")[name], F.col(name)) for name in names}
 
 
-def _change_books(tables: Tables, outcomes: DataFrame, tally: Tally) -> Tables:
+def _change_books(tables: Tables, outcomes: DataFrame, tally: Row) -> Tables:
     kinds = (BORROW, RETURN, EDIT_BOOK, DELETE_BOOK)
     if any(tally[kind] for kind in kinds):
         per_book = (
@@ -98,7 +92,7 @@ def _change_books(tables: Tables, outcomes: DataFrame, tally: Tally) -> Tables:
     return tables
 
 
-def _change_members(tables: Tables, outcomes: DataFrame, tally: Tally) -> Tables:
+def _change_members(tables: Tables, outcomes: DataFrame, tally: Row) -> Tables:
     kinds = (EDIT_MEMBER, DEACTIVATE_MEMBER)
     if any(tally[kind] for kind in kinds):
         per_member = (
@@ -117,13 +111,13 @@ def _change_members(tables: Tables, outcomes: DataFrame, tally: Tally) -> Tables
     return tables
 
 
-def _change_loans(tables: Tables, outcomes: DataFrame, tally: Tally) -> Tables:
+def _change_loans(tables: Tables, outcomes: DataFrame, tally: Row) -> Tables:
     lent = outcomes.where(accepted(BORROW)).withColumns(
         {"borrow_date": F.col("business_date"), "return_date": F.lit(None).cast(DAY), "status": F.lit(BORROWED)}
     )
     if tally[RETURN]:
         # Every return sweeps the loans made before it, so the last sweep covers all earlier ones.
-        is_late = needs_sweep(F.date_from_unix_date(F.lit(tally["last_return_day"])))
+        is_late = needs_sweep(tally["last_return_date"])
         lent = _swept(lent, is_late & (F.col("seq") < tally["last_return"]))
         returns = outcomes.where(accepted(RETURN)).select("borrow_id", "business_date")
         closed = tables.open_loans.join(returns, "borrow_id").withColumns(
@@ -134,7 +128,7 @@ def _change_loans(tables: Tables, outcomes: DataFrame, tally: Tally) -> Tables:
     return tables.appending(OPEN_LOANS, lent) if tally[BORROW] else tables
 
 
-def _change_fines(tables: Tables, outcomes: DataFrame, tally: Tally) -> Tables:
+def _change_fines(tables: Tables, outcomes: DataFrame, tally: Row) -> Tables:
     if tally[PAY]:
         payments = outcomes.where(accepted(PAY)).groupBy("fine_id").agg(F.max("business_date").alias("paid_on"))
         settled = {
@@ -144,5 +138,5 @@ def _change_fines(tables: Tables, outcomes: DataFrame, tally: Tally) -> Tables:
         tables = tables.replacing("fines", tables.fines.join(payments, "fine_id", "left").withColumns(settled))
     if tally["fine_id"] is not None:
         unpaid = {"paid_status": F.lit(False), "paid_date": F.lit(None).cast(DAY)}
-        tables = tables.appending("fines", outcomes.where(of_kind(RETURN) & creates_row()).withColumns(unpaid))
+        tables = tables.appending("fines", outcomes.where(creates_row(RETURN)).withColumns(unpaid))
     return tables

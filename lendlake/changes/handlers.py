@@ -5,14 +5,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.changes import borrows, catalog, members, returns, shelves
 from lendlake.changes.effects import enact
 from lendlake.changes.outcomes import CREATES_IN, ill_formed, to_outcomes
 from lendlake.operators.frames import union_all
-from lendlake.operators.running import greatest_of, running
 from lendlake.schema import DAY
 from lendlake.scratch import materialize
 from lendlake.sources.requests import (
@@ -32,24 +31,25 @@ from lendlake.sources.requests import (
 from lendlake.tables import Change, Tables
 
 
-def typed_requests(raw: DataFrame, kinds: Collection[str]) -> DataFrame:
-    """The raw requests of some kinds, typed and once each."""
-    return parse(once_each(raw.where(of_kind(*kinds))), kinds)
+def prepare(raw: DataFrame, kinds: Collection[str], business_date: date | Column) -> DataFrame:
+    """The raw requests of some kinds, typed and once each, with the date that counts as today for them."""
+    typed = parse(once_each(raw.where(of_kind(*kinds))), kinds)
+    return materialize(typed.withColumn("business_date", F.lit(business_date).cast(DAY)))
 
 
-def prepare(raw: DataFrame, kinds: Collection[str], today: date) -> DataFrame:
-    """Typed requests, ready to be decided, all with `today` as their business date."""
-    return materialize(typed_requests(raw, kinds).withColumn("business_date", F.lit(today)))
+def day_starts(raw: DataFrame, not_before: date = date.min) -> list[tuple[int, date]]:
+    """The seq at which each business date begins, in order; one entry per date at most.
 
-
-def prepare_by_arrival(raw: DataFrame, kinds: Collection[str], not_before: date | None = None) -> DataFrame:
-    """Like `prepare`, but the business date is the latest day that any request so far was sent on.
-
-    It never moves back, so a late request applies on the day that it arrives.
+    The business date is the latest day on which any request so far was sent. It never moves back, so
+    a late request applies on the day that it arrives.
     """
-    sent_on = F.col("requested_at").cast(DAY)
-    dated = running(typed_requests(raw, kinds), [], ["seq"], business_date=greatest_of(sent_on))
-    return materialize(dated.withColumn("business_date", F.greatest("business_date", sent_on, F.lit(not_before))))
+    sent_on = F.greatest(F.col("requested_at").cast(DAY), F.lit(not_before.isoformat()).cast(DAY))
+    firsts = raw.groupBy(sent_on.alias("day")).agg(F.min("seq").alias("seq")).select("seq", "day")
+    starts = []
+    for seq, day in sorted(firsts.collect()):
+        if not starts or day > starts[-1][1]:
+            starts.append((seq, day))
+    return starts
 
 
 @dataclass(frozen=True)
@@ -87,3 +87,19 @@ REGISTER_MEMBERS = Handler((ADD_MEMBER,), members.decide_registrations)
 UPDATE_MEMBERS = Handler((EDIT_MEMBER,), members.decide_edits)
 DEACTIVATE_MEMBERS = Handler((DEACTIVATE_MEMBER,), members.decide_deactivations)
 MERGE_MEMBER_CHANGES = Handler((ADD_MEMBER, EDIT_MEMBER, DEACTIVATE_MEMBER), members.decide_member_changes)
+
+# The handlers by the name under which they run for one business date.
+BATCH_JOBS = {
+    "borrow_books": BORROW_BOOKS,
+    "return_books": RETURN_BOOKS,
+    "return_books_allow_overdue": RETURN_BOOKS_ALLOW_OVERDUE,
+    "pay_fines": PAY_FINES,
+    "add_books": ADD_BOOKS,
+    "update_books": UPDATE_BOOKS,
+    "delete_books": DELETE_BOOKS,
+    "merge_catalog_changes": MERGE_CATALOG_CHANGES,
+    "register_members": REGISTER_MEMBERS,
+    "update_members": UPDATE_MEMBERS,
+    "deactivate_members": DEACTIVATE_MEMBERS,
+    "merge_member_changes": MERGE_MEMBER_CHANGES,
+}

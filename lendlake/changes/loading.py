@@ -13,27 +13,28 @@ from lendlake.functions.constraints import domain_faults, null_faults, unique_ke
 from lendlake.functions.logic import any_of, first_that_holds
 from lendlake.operators.claims import losing_claimants
 from lendlake.operators.frames import union_all
+from lendlake.operators.ids import issue_ids
 from lendlake.operators.lookups import flag_first, flag_matches, join_summary
 from lendlake.quality.constraints import broken_references
 from lendlake.schema import TABLES, Table
-from lendlake.scratch import materialize, materialize_measured
-from lendlake.sources.imports import new_last_ids, per_target, targets, type_rows, with_new_ids
+from lendlake.scratch import materialize
+from lendlake.sources.imports import per_target, targets, type_rows
 from lendlake.tables import Change, Tables
 
 LOADED = "LOADED"
 DUPLICATE = "DUPLICATE"
 INVALID = "INVALID"
 
+_ROW = ("row_no", "batch_id", "target_table")
 _KEYED = [table for table in TABLES.values() if table.unique]
 
 
 def load_rows(tables: Tables, raw: DataFrame, today: date) -> Change:
     """Load every sound row in row_no order. The outcome of any other row is its first fault."""
-    fault = F.col("fault")
-    screened = _screened(tables, raw, today)
-    rows = flag_first(screened, "key", "row_no", "gets_key", among=fault.isNull(), taken=_stored_keys(tables))
+    typed, fault = _typed(raw, today), F.col("fault")
+    rows = flag_first(_screened(tables, typed), "key", "row_no", "gets_key", fault.isNull(), _stored_keys(tables))
     outcome = F.coalesce(fault, F.when(F.col("key").isNull() | F.col("gets_key"), LOADED), F.lit(DUPLICATE))
-    return _insert(tables, rows.withColumn("outcome", outcome), ["row_no"])
+    return _insert(tables, typed, rows.withColumn("outcome", outcome), ["row_no"])
 
 
 def load_batches(tables: Tables, raw: DataFrame, today: date) -> Change:
@@ -41,7 +42,8 @@ def load_batches(tables: Tables, raw: DataFrame, today: date) -> Change:
 
     A refused batch takes no key, so a corrected one can still load after it.
     """
-    rows = _screened(tables, raw, today)
+    typed = _typed(raw, today)
+    rows = _screened(tables, typed)
     keyed = rows.where(F.col("key").isNotNull()).select("batch_id", "key")
     repeated = keyed.groupBy("batch_id", "key").count().where(F.col("count") > 1)
     taken = join_summary(keyed, _stored_keys(tables).distinct(), ["key"], "left_semi")
@@ -54,7 +56,7 @@ def load_batches(tables: Tables, raw: DataFrame, today: date) -> Change:
     claims = keyed.join(refused, "batch_id", "left_anti").toDF("claimant", "item")
     beaten = losing_claimants(claims).select(F.col("claimant").alias("batch_id"), F.lit(DUPLICATE).alias("outcome"))
     judged = rows.join(refused.unionByName(beaten), "batch_id", "left").fillna({"outcome": LOADED})
-    return _insert(tables, judged, ["batch_id", "row_no"])
+    return _insert(tables, typed, judged, ["batch_id", "row_no"])
 
 
 def _key(table: Table) -> Column:
@@ -65,39 +67,42 @@ def _stored_keys(tables: Tables) -> DataFrame:
     return union_all(tables[table.name].select(_key(table).alias("key")) for table in _KEYED)
 
 
-def _screened(tables: Tables, raw: DataFrame, today: date) -> DataFrame:
-    """Typed rows with their unique `key` and the first `fault` that they have on their own."""
+def _typed(raw: DataFrame, today: date) -> DataFrame:
+    """Typed rows with their unique `key` and the first `fault` that shows without looking at other rows."""
 
     def breaks(rules: Callable[[Table], dict[str, Column]]) -> Column:
         return any_of(targets(name) & any_of(rules(table).values()) for name, table in TABLES.items())
 
-    typed = materialize(type_rows(raw, today))
-    # A typed row is null in the references of other tables, so all tables can be checked at once.
-    orphans = union_all(broken_references(tables, table, typed, "row_no") for table in TABLES.values() if table.references)
     fault = first_that_holds(
         {
             "UNREADABLE": ~F.col("readable"),
             "NULL_VALUE": breaks(null_faults),
             "TOO_WIDE": breaks(width_faults),
             "DOMAIN": breaks(domain_faults),
-            "NO_PARENT": F.col("is_orphan"),
         }
     )
     key = per_target({table.name: _key(table) for table in _KEYED})
-    checked = flag_matches(typed, orphans.select("row_no").distinct(), "row_no", "is_orphan")
-    return materialize(checked.withColumns({"fault": fault, "key": key}))
+    return materialize(type_rows(raw, today).withColumns({"fault": fault, "key": key}))
 
 
-def _insert(tables: Tables, judged: DataFrame, order: Sequence[str]) -> Change:
-    """Append the LOADED rows under new ids. The outcomes keep the payload of every other row."""
-    is_loaded = F.col("outcome") == LOADED
+def _screened(tables: Tables, typed: DataFrame) -> DataFrame:
+    """Just the columns that decide a row's outcome, with a missing parent as the last kind of fault."""
+    # A typed row is null in the references of other tables, so no filter on the target is needed.
+    broken = [broken_references(tables, table, typed, "row_no") for table in TABLES.values() if table.references]
+    checked = flag_matches(typed, union_all(broken).select("row_no").distinct(), "row_no", "is_orphan")
+    fault = F.coalesce("fault", F.when(F.col("is_orphan"), "NO_PARENT"))
+    return materialize(checked.select(*_ROW, "key", fault.alias("fault")))
+
+
+def _insert(tables: Tables, typed: DataFrame, judged: DataFrame, order: Sequence[str]) -> Change:
+    """Append the LOADED rows under new ids. Beside its outcome, each row shows its own fault."""
     last_ids = tables.last_ids()
-    numbered = with_new_ids(judged.withColumn("payload", F.when(~is_loaded, F.col("payload"))), last_ids, order, is_loaded)
-    numbered, issued = materialize_measured(numbered, **new_last_ids(last_ids))
+    loaded_into = F.when(F.col("outcome") == LOADED, F.col("target_table"))
+    outcomes, issued = issue_ids(judged.select(*_ROW, "outcome", "fault"), loaded_into, order, last_ids)
     for name, table in TABLES.items():
         if issued[name] != last_ids[name]:
+            ids = outcomes.where(loaded_into == name).select("row_no", "new_id")
             values = [F.col(field.name).cast(field.type) for field in table.fields]
-            rows = numbered.where(is_loaded & targets(name)).select(F.col("new_id").alias(table.id), *values)
+            rows = typed.where(targets(name)).join(ids, "row_no").select(F.col("new_id").alias(table.id), *values)
             tables = tables.appending(name, rows)
-    outcomes = numbered.select("row_no", "batch_id", "target_table", "outcome", "new_id", "fault", "payload")
     return Change(tables.recording(issued), outcomes)

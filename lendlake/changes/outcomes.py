@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendlake.operators.running import number_rows
+from lendlake.functions.logic import any_of, first_that_holds
+from lendlake.operators.ids import issue_ids
 from lendlake.schema import AMOUNT, BOOKS, BORROWINGS, DAY, FINES, FLAG, ID, MEMBERS, TEXT
+from lendlake.scratch import materialize
 from lendlake.sources.requests import (
     ADD_BOOK,
     ADD_MEMBER,
@@ -97,13 +99,13 @@ def accepted(*kinds: str) -> Column:
     return of_kind(*kinds) & (F.col("reason") == OK)
 
 
-def creates_row() -> Column:
-    """Additions and borrows create a row, and so does a return that is fined."""
-    return accepted(ADD_BOOK, ADD_MEMBER, BORROW) | (accepted(RETURN) & (F.col("fine_amount") > 0))
+def creates_row(*kinds: str) -> Column:
+    """Whether a decided request is of one of the kinds and creates a row. A return does only if it is fined."""
+    return any_of(accepted(kind) & (F.col("fine_amount") > 0) if kind == RETURN else accepted(kind) for kind in kinds)
 
 
 def to_outcomes(decided: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
-    """Turn requests that have a `reason` into outcomes.
+    """Turn requests that have a `reason` into outcomes that are cheap to read again.
 
     Rows created in the tables of `last_ids` get the next ids in seq order, shown in that table's id
     column. Refused requests use no id.
@@ -113,12 +115,13 @@ def to_outcomes(decided: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
         field.name: F.col(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType)
         for field in OUTCOMES
     }
-    if last_ids:
-        rows = number_rows(rows, ["kind"], ["seq"], "number", among=_creates_row_in(rows))
-    for kind, table in CREATES_IN.items():
-        if table.name in last_ids:
-            new_id = F.col("number") + last_ids[table.name]
-            values[table.id] = F.when(of_kind(kind), new_id).otherwise(values[table.id])
+    if creating := {kind: table for kind, table in CREATES_IN.items() if table.name in last_ids}:
+        sequence = first_that_holds({table.name: creates_row(kind) for kind, table in creating.items()})
+        rows, _ = issue_ids(rows, sequence, ["seq"], last_ids)
+    else:
+        rows = materialize(rows)
+    for kind, table in creating.items():
+        values[table.id] = F.when(of_kind(kind), F.col("new_id")).otherwise(values[table.id])
 
     values["due_date"] = F.when(accepted(BORROW), values["due_date"])
     for detail in ("fine_amount", "was_paid", "was_active"):
@@ -126,16 +129,11 @@ def to_outcomes(decided: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
     # A request that names no stored row changes nothing, and that is not an error.
     succeeded = F.col("reason").isin(OK, NO_MATCH)
     fine_text = F.when(of_kind(RETURN), values["fine_amount"].cast(TEXT))
+    confirmation = F.concat_ws("", _lookup(SUCCESS_MESSAGES, "kind"), fine_text)
     values["result"] = F.when(succeeded, "SUCCESS").otherwise("ERROR")
-    values["message"] = F.when(succeeded, F.concat_ws("", _lookup(SUCCESS_MESSAGES, "kind"), fine_text)).otherwise(
-        _lookup(ERROR_MESSAGES, "reason")
-    )
+    values["message"] = F.when(succeeded, confirmation).otherwise(_lookup(ERROR_MESSAGES, "reason"))
     return rows.select(*[value.alias(name) for name, value in values.items()])
 
 
-def _creates_row_in(rows: DataFrame) -> Column:
-    return creates_row() if "fine_amount" in rows.columns else accepted(*CREATES_IN)
-
-
 def _lookup(texts: Mapping[str, str], column: str) -> Column:
     return F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values())))[F.col(column)]

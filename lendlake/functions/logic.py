@@ -1,8 +1,9 @@
 """Combinators for lists of conditions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +26,15 @@ def first_that_holds(cases: Mapping[str, Column], otherwise: Column | str | None
 def all_that_hold(cases: Mapping[str, Column]) -> Column:
     """An array of the names of all true conditions."""
     return F.array_compact(F.array(*[F.when(condition, name) for name, condition in cases.items()]))
+
+
+def step_function(position: Column, steps: Sequence[tuple[Any, Any]]) -> Column:
+    """The value of the last of the sorted (start, value) steps that starts at or before `position`, else null.
+
+    The cases are nested as a binary search, so many steps stay cheap.
+    """
+    if len(steps) <= 1:
+        return F.when(position >= steps[0][0], F.lit(steps[0][1])) if steps else F.lit(None)
+    middle = len(steps) // 2
+    later = F.when(position >= steps[middle][0], step_function(position, steps[middle:]))
+    return later.otherwise(step_function(position, steps[:middle]))

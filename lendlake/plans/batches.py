@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from lendlake.changes.catalog import delete_all_or_none
 from lendlake.changes.effects import mark_overdue
-from lendlake.changes.handlers import Handler, prepare_by_arrival
+from lendlake.changes.handlers import Handler, day_starts, prepare
 from lendlake.changes.loading import LOADED
 from lendlake.changes.outcomes import OUTCOME_LOG
+from lendlake.functions.logic import step_function
 from lendlake.scratch import scratch_scope
 from lendlake.snapshots import Snapshot, Write
+from lendlake.sources.requests import of_kind
 from lendlake.tables import Change, Tables
 
 # The datasets in which these runs account for what they did.
@@ -38,13 +40,14 @@ def run_log(
     base: Snapshot, raw: DataFrame, kinds: Collection[str], apply: Callable[[Tables, DataFrame], Change]
 ) -> Snapshot:
     """Answer raw requests that span several days. The store remembers the business date reached."""
-    reached = base.marks.get("business_date")
-    not_before = date.fromisoformat(reached) if reached else None
+    reached = date.fromisoformat(base.marks.get("business_date", date.min.isoformat()))
+    unanswered = base.unseen(raw.where(of_kind(*kinds)), "seq", OUTCOME_LOG)
+    starts = day_starts(unanswered, not_before=reached)
+    reached = starts[-1][1] if starts else reached
     with scratch_scope(base.spark):
-        requests = prepare_by_arrival(base.unseen(raw, "seq", OUTCOME_LOG), kinds, not_before)
-        latest = requests.agg(F.max("business_date").cast("string")).first()[0]
+        requests = prepare(unanswered, kinds, step_function(F.col("seq"), starts))
         tables, outcomes = apply(Tables.in_snapshot(base), requests)
-        return tables.publish(base, {OUTCOME_LOG: Write(outcomes)}, business_date=latest or reached)
+        return tables.publish(base, {OUTCOME_LOG: Write(outcomes)}, business_date=reached.isoformat())
 
 
 def run_import(
@@ -53,8 +56,8 @@ def run_import(
     """Load import rows, and set the refused ones aside with their payload and fault."""
     with scratch_scope(base.spark):
         tables, outcomes = load(Tables.in_snapshot(base), base.unseen(raw, "row_no", IMPORT_LOG), today)
-        refused = outcomes.where(F.col("outcome") != LOADED).drop("new_id")
-        logs = {IMPORT_LOG: Write(outcomes.drop("fault", "payload")), QUARANTINED_IMPORTS: Write(refused)}
+        refused = outcomes.where(F.col("outcome") != LOADED).drop("new_id").join(raw.select("row_no", "payload"), "row_no")
+        logs = {IMPORT_LOG: Write(outcomes.drop("fault")), QUARANTINED_IMPORTS: Write(refused)}
         return tables.publish(base, logs)
 
 

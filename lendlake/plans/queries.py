@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.changes import borrows, handlers, loading, members
 from lendlake.changes.effects import EDITED_BOOK_COLUMNS, EDITED_MEMBER_COLUMNS
-from lendlake.changes.outcomes import OK, OUTCOME_LOG, creates_row
+from lendlake.changes.outcomes import CREATES_IN, OK, OUTCOME_LOG, creates_row
 from lendlake.changes.replay import replay
 from lendlake.operators.lookups import flag_matches
 from lendlake.plans import batches, daily
@@ -53,7 +53,7 @@ def _beside_stored(change: Change, table: Table, *columns: str) -> DataFrame:
 
 def _with_change_type(change: Change, table: Table) -> DataFrame:
     """The stored table, with each row marked as added, edited or unchanged."""
-    change_type = F.when(F.bool_or(creates_row()), "added").otherwise("edited").alias("change_type")
+    change_type = F.when(F.bool_or(creates_row(*CREATES_IN)), "added").otherwise("edited").alias("change_type")
     touched = change.outcomes.where(F.col("reason") == OK).groupBy(table.id).agg(change_type)
     return change.tables[table.name].join(touched, table.id, "left").fillna({"change_type": "unchanged"})
 

@@ -1,9 +1,18 @@
 """A Spark session tuned for these jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS = 8
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -11,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, which makes wide projections several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterative jobs and streams repeat more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams never drop late rows, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,3 +38,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("lendlake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
+    """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        started = {key: pool.submit(copy_context().run, in_callers_job_group(action), key) for key in keys}
+    return {key: job.result() for key, job in started.items()}

@@ -9,19 +9,17 @@ never copied. A store has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.files import SharedPath
 from lendlake.operators.frames import empty_frame, union_all
 from lendlake.operators.lookups import not_yet_in
+from lendlake.session import concurrently
 
-PARALLEL_WRITES = 8
 _SECTION = "section"
 
 
@@ -95,15 +93,8 @@ class Snapshot:
 
         Raises FileExistsError if another run has published on top of this snapshot meanwhile.
         """
-        with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-            started = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, write)
-                for name, write in writes.items()
-            }
-        content = {
-            "datasets": {**self.datasets, **{name: job.result() for name, job in started.items()}},
-            "marks": {**self.marks, **marks},
-        }
+        written = concurrently(self.spark, lambda name: self._write(name, writes[name]), writes)
+        content = {"datasets": {**self.datasets, **written}, "marks": {**self.marks, **marks}}
         _manifest(self.spark, self.root, self.version + 1).create_text(json.dumps(content))
         return replace(self, version=self.version + 1, **content)
 

@@ -1,6 +1,6 @@
 """Rows of bulk inserts: JSON payloads read against the declared schema of their target table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from lendlake.functions.logic import any_of
 from lendlake.functions.text import parse_string_object, parse_value
-from lendlake.operators.running import number_rows
+from lendlake.operators.frames import spread
 from lendlake.schema import ID, INT, TABLES, TEXT, TODAY
 from lendlake.sources.parquet import read_checked
 
@@ -34,7 +34,7 @@ def targets(*names: str) -> Column:
     return F.col("target_table").isin(*names)
 
 
-def per_target(values: Mapping[str, Column | int]) -> Column:
+def per_target(values: Mapping[str, Column]) -> Column:
     """The value that belongs to the row's target table; null for any other target."""
     return F.coalesce(*[F.when(targets(name), value) for name, value in values.items()])
 
@@ -59,28 +59,13 @@ def type_rows(raw: DataFrame, today: date) -> DataFrame:
         values[field.name] = F.when(own, value)
 
     # Exploding a single element stops later filters from being rewritten into repeated JSON parsing.
-    parsed = raw.withColumn("sent", F.explode(F.array(parse_string_object(F.col("payload"), allow_nulls=True))))
+    as_map = F.explode(F.array(parse_string_object(F.col("payload"), allow_nulls=True)))
+    typed = spread(raw).withColumn("sent", as_map).withColumns(values)
     readable = targets(*TABLES) & sent.isNotNull() & ~any_of(misspelt)
-    return parsed.withColumns(values).withColumns({"readable": readable, "defaults_used": sum(defaulted)}).drop(sent)
+    return typed.withColumns({"readable": readable, "defaults_used": sum(defaulted)}).drop(sent)
 
 
 def defaults_applied(raw: DataFrame, today: date) -> DataFrame:
     """The columns that have defaults, for every readable row, and how many defaults each row took."""
     with_default = [field.name for _, field in _FIELDS if field.default is not None]
     return type_rows(raw, today).where("readable").select("row_no", "target_table", *with_default, "defaults_used")
-
-
-def with_new_ids(
-    rows: DataFrame, last_ids: Mapping[str, int], order: Sequence[str] = ("row_no",), among: Column | None = None
-) -> DataFrame:
-    """Add `new_id`, which counts on from the target table's last issued id, the same on every run."""
-    numbered = number_rows(rows, ["target_table"], order, "new_id", among)
-    return numbered.withColumn("new_id", F.col("new_id") + per_target(last_ids))
-
-
-def new_last_ids(last_ids: Mapping[str, int]) -> dict[str, Column]:
-    """Per table, the aggregate over rows with new ids that gives its last issued id afterwards."""
-    return {
-        name: F.coalesce(F.max(F.when(targets(name), F.col("new_id"))), F.lit(last_id))
-        for name, last_id in last_ids.items()
-    }

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from lendlake.operators.frames import union_all
 from lendlake.schema import INT, TABLES, TEXT, Table, table_named
+from lendlake.session import concurrently
 from lendlake.snapshots import Snapshot
 from lendlake.tables import PARTS, Tables
 
@@ -52,8 +53,9 @@ def open_store(spark: SparkSession, store: str, seed: str | None = None) -> Snap
         return snapshot
     if seed is None:
         raise FileNotFoundError(f"no tables are installed in {store}")
+    checked = concurrently(spark, lambda name: read_table(spark, seed, name), TABLES)
     for part, table in PARTS.items():
-        snapshot = snapshot.linking(part, parquet_path(seed, table.name), table.struct)
+        snapshot = snapshot.linking(part, parquet_path(seed, table.name), checked[table.name].schema)
     return snapshot.publish({})
 
 

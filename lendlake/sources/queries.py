@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.frames import union_all
-from lendlake.schema import DEFAULT_BUSINESS_DATE, ID, TABLES
+from lendlake.operators.ids import issue_ids
 from lendlake.reports import fines
-from lendlake.scratch import materialize, materialize_measured, scratch_path, scratch_scope
+from lendlake.schema import DEFAULT_BUSINESS_DATE, ID, TABLES
+from lendlake.scratch import materialize, scratch_path, scratch_scope
 from lendlake.snapshots import Snapshot
 from lendlake.sources import imports, json_lines, parquet, requests
 from lendlake.sources.parquet import open_tables, parquet_path
@@ -60,8 +61,7 @@ def apply_defaults(spark: SparkSession, data_dir: str, today: date = DEFAULT_BUS
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give import rows consecutive ids that continue each table's sequence, and log where each ends."""
     raw = imports.read_import_rows(spark, parquet_path(data_dir, "import_rows"))
-    last_ids = open_tables(spark, data_dir).last_ids()
     rows = raw.where(imports.targets(*TABLES)).select("row_no", "target_table")
-    numbered, issued = materialize_measured(imports.with_new_ids(rows, last_ids), **imports.new_last_ids(last_ids))
+    numbered, issued = issue_ids(rows, F.col("target_table"), ["row_no"], open_tables(spark, data_dir).last_ids())
     log.info("last issued ids: %s", issued)
     return numbered

@@ -113,11 +113,12 @@ def once_each(raw: DataFrame) -> DataFrame:
 def parse(raw: DataFrame, kinds: Collection[str] = tuple(KINDS)) -> DataFrame:
     """Type raw requests, failing the ill-formed ones one at a time with a code in `error`.
 
-    Columns that a request's kind does not use are null. A failed request keeps its path id and its
-    raw `body`, and nothing else. Any kind outside `kinds` is unknown.
+    The result has the columns that `kinds` use, null where a request's own kind does not. A failed
+    request keeps its path id and its raw `body`, and nothing else. Any kind outside `kinds` is unknown.
     """
     keys = {name: key for name, key in BODY_KEYS.items() if _using(name, kinds)}
-    path_ids = {name: of_kind(*[kind for kind in kinds if KINDS[kind].path_id == name]) for name in PATH_IDS}
+    by_path = {name: [kind for kind in kinds if KINDS[kind].path_id == name] for name in PATH_IDS}
+    path_ids = {name: of_kind(*naming) for name, naming in by_path.items() if naming}
     used = {name: of_kind(*_using(name, kinds)) for name in keys}
     has_body = of_kind(*[kind for kind in kinds if KINDS[kind].keys])
     sent = F.col("sent")
@@ -138,15 +139,14 @@ def parse(raw: DataFrame, kinds: Collection[str] = tuple(KINDS)) -> DataFrame:
     )
 
     sound = F.col("error").isNull()
-    values = {name: F.lit(None).cast(data_type) for name, data_type in VALUE_TYPES.items()}
-    values |= {key.column: F.when(sound, F.col(f"sent_{name}")) for name, key in keys.items()}
-    values |= {name: F.when(needed, F.col(name)).otherwise(values[name]) for name, needed in path_ids.items()}
+    values = {key.column: F.when(sound, F.col(f"sent_{name}")) for name, key in keys.items()}
+    values |= {name: F.when(needed, F.col(name)).otherwise(values.get(name)) for name, needed in path_ids.items()}
     return staged.withColumn("error", error).select(
         "seq",
         "requested_at",
         "kind",
         "error",
-        *[value.alias(name) for name, value in values.items()],
+        *[values[name].alias(name) for name in VALUE_TYPES if name in values],
         F.when(~sound, F.col("body")).alias("body"),
     )
 

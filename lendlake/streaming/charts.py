@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.operators.frames import top_per_group, union_all
 from lendlake.schema import BORROWINGS
+from lendlake.scratch import materialize
 from lendlake.snapshots import Snapshot, Write
 from lendlake.streaming.runner import Stream
 
@@ -23,7 +24,9 @@ def chart_loans(stream: Stream, feed: str, books: DataFrame, count: int = 10) ->
     changes its count, and each batch merges just those books with the stored chart.
     """
 
-    def publish(base: Snapshot, changed: DataFrame) -> Snapshot:
+    def publish(base: Snapshot, batch: DataFrame) -> Snapshot:
+        # The state moves on only if the batch is read in full, which a join does not guarantee.
+        changed = materialize(batch)
         contenders = (
             union_all([weekly_chart(base), changed.join(books.select("book_id", "title"), "book_id")])
             .groupBy("week_start", "book_id", "title")
