@@ -27,9 +27,11 @@ def forecast_category_demand(tables: Tables, start: date, days: int = 14) -> Dat
     last = start + timedelta(days - 1)
     demand, history = materialize_measured(
         tables.borrowings.where(F.col("borrow_date") <= last)
+        .groupBy("book_id", F.col("borrow_date").alias("day"))
+        .count()
         .join(tables.books, "book_id")
-        .groupBy("category_id", F.col("borrow_date").alias("day"))
-        .agg(F.count("*").alias("loans")),
+        .groupBy("category_id", "day")
+        .agg(F.sum("count").alias("loans")),
         days=F.greatest(F.max(F.datediff(F.lit(start), "day")), F.lit(1)),
     )
     recency = _recency(start, LEVEL_HALF_LIFE)
