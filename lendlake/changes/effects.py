@@ -85,7 +85,9 @@ def _change_books(tables: Tables, outcomes: DataFrame, tally: Row) -> Tables:
             .where(~F.col("deleted").eqNullSafe(True))
             .withColumn("available_copies", (F.col("available_copies") + F.zeroifnull("restocked")).cast(INT))
         )
-        tables = tables.replacing("books", books.withColumns(_edited(EDITED_BOOK_COLUMNS)) if tally[EDIT_BOOK] else books)
+        if tally[EDIT_BOOK]:
+            books = books.withColumns(_edited(EDITED_BOOK_COLUMNS))
+        tables = tables.replacing("books", books)
     if tally[ADD_BOOK]:
         added = outcomes.where(accepted(ADD_BOOK)).withColumn("available_copies", F.col("total_copies"))
         tables = tables.appending("books", added)

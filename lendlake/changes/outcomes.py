@@ -10,6 +10,7 @@ from lendlake.functions.logic import any_of, first_that_holds
 from lendlake.operators.ids import issue_ids
 from lendlake.schema import AMOUNT, BOOKS, BORROWINGS, DAY, FINES, FLAG, ID, MEMBERS, TEXT
 from lendlake.scratch import materialize
+from lendlake.snapshots import Write
 from lendlake.sources.requests import (
     ADD_BOOK,
     ADD_MEMBER,
@@ -62,8 +63,9 @@ ERROR_MESSAGES = {
 # The table in which an accepted request of each kind can create a row.
 CREATES_IN = {ADD_BOOK: BOOKS, ADD_MEMBER: MEMBERS, BORROW: BORROWINGS, RETURN: FINES}
 
-# The dataset of a store that records every answered request once, with what it asked for.
+# The datasets of a store that hold every answered request once, and the refused ones with any raw body.
 OUTCOME_LOG = "outcomes"
+REFUSED_REQUESTS = "refused_requests"
 
 _OUTCOME_TYPES = {
     "seq": ID,
@@ -135,5 +137,13 @@ def to_outcomes(decided: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
     return rows.select(*[value.alias(name) for name, value in values.items()])
 
 
+def outcome_writes(outcomes: DataFrame) -> dict[str, Write]:
+    """Log all outcomes, and set the refused requests aside with their reason."""
+    return {
+        OUTCOME_LOG: Write(outcomes.drop("error", "body")),
+        REFUSED_REQUESTS: Write(outcomes.where(F.col("result") == "ERROR")),
+    }
+
+
 def _lookup(texts: Mapping[str, str], column: str) -> Column:
     return F.map_from_arrays(F.lit(list(texts)), F.lit(list(texts.values())))[F.col(column)]

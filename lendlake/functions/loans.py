@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import is_one_of
-from lendlake.schema import AMOUNT, BORROWED, OVERDUE, RETURNED, TOTAL
+from lendlake.schema import AMOUNT, BORROWED, LOAN_STATES, OVERDUE, RETURNED, TOTAL
 
 # The tariff per late day, and the largest fine that the fines table can hold.
 DAILY_FINE = Decimal("10.00")
@@ -15,7 +15,9 @@ MAX_FINE = Decimal("999999.99")
 
 
 def has_status(*states: str) -> Column:
-    return is_one_of("status", states)
+    """Ruling out the usual spellings of the other states first gives the scan a filter that it can push down."""
+    others = [state for state in LOAN_STATES if state not in states]
+    return ~F.col("status").isin(others) & is_one_of("status", states)
 
 
 def is_open() -> Column:

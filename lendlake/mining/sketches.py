@@ -39,7 +39,8 @@ def approx_loan_durations(tables: Tables) -> DataFrame:
             F.percentile_approx(days_kept, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates"),
         )
     )
-    return groups.withColumns({name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}).drop("estimates")
+    by_name = {name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}
+    return groups.withColumns(by_name).drop("estimates")
 
 
 def approx_frequent_searches(searches: DataFrame, min_share: float = 0.005) -> DataFrame:

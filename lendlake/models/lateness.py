@@ -40,8 +40,8 @@ class LatenessModel:
         """Learn from the loans that began and fell due before a date, and save the model in a new folder."""
         past = tables.borrowings.where((F.col("borrow_date") < before) & (F.col("due_date") < before))
         past = past.withColumn("label", is_late().cast("int"))
-        records = past.groupBy("member_id").agg(F.sum("label").alias("late"), F.sum(1 - F.col("label")).alias("punctual"))
-        records.write.parquet(f"{folder}/records")
+        counts = F.sum("label").alias("late"), F.sum(1 - F.col("label")).alias("punctual")
+        past.groupBy("member_id").agg(*counts).write.parquet(f"{folder}/records")
         records = _read_records(tables.spark, folder)
         # A loan is taken out of its own member's record, or the record would give its label away.
         others = {"late": F.col("late") - F.col("label"), "punctual": F.col("punctual") - (1 - F.col("label"))}

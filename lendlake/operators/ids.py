@@ -17,8 +17,8 @@ def issue_ids(
     sorted and stored with their position in their partition, which fixes it against task retries.
     Only the size of each partition's share of a sequence is collected, to shift positions into ids.
     """
-    ordered = rows.withColumn("_sequence", sequence).orderBy("_sequence", *order)
-    stored = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    position = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    stored = materialize(rows.withColumn("_sequence", sequence).orderBy("_sequence", *order).withColumns(position))
     shares = stored.dropna(subset="_sequence").groupBy("_sequence", "_slice").agg(F.min("_place"), F.count("*"))
 
     issued, shifts = dict(last_ids), {}

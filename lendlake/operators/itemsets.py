@@ -35,7 +35,8 @@ def frequent_sets(memberships: DataFrame, min_support: int, giant_size: int = GI
             siblings.toDF("group", "head", "rarer", "rarer_support", "rarer_mask")
             .join(siblings, ["group", "head"])
             .where(F.struct("rarer_support", "rarer") < F.struct("item_support", "item"))
-            .withColumns({"head": F.array_append("head", F.col("rarer")), "mask": F.col("mask").bitwiseAND(F.col("rarer_mask"))})
+            .withColumn("head", F.array_append("head", F.col("rarer")))
+            .withColumn("mask", F.col("mask").bitwiseAND(F.col("rarer_mask")))
             .select(siblings.columns)
         )
         supports = longer.groupBy("head", "item").agg((F.count("*") + F.bit_count(F.max("mask"))).alias("support"))

@@ -25,9 +25,8 @@ def page_rank(
         received = routes.select("target", "target_salts", F.col("share").alias("amount")).limit(0)
         floor = 1.0
         for _ in range(iterations):
-            scores = received.select(
-                F.col("target").alias("source"), F.explode(F.sequence(F.lit(0), F.col("target_salts") - 1)).alias("salt"), "amount"
-            )
+            each_salt = F.explode(F.sequence(F.lit(0), F.col("target_salts") - 1)).alias("salt")
+            scores = received.select(F.col("target").alias("source"), each_salt, "amount")
             handed_on = F.col("share") * (floor + damping * F.zeroifnull("amount"))
             received, moved = materialize_measured(
                 routes.join(scores, ["source", "salt"], "left")

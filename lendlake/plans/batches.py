@@ -15,7 +15,7 @@ from lendlake.changes.catalog import delete_all_or_none
 from lendlake.changes.effects import mark_overdue
 from lendlake.changes.handlers import Handler, day_starts, prepare
 from lendlake.changes.loading import LOADED
-from lendlake.changes.outcomes import OUTCOME_LOG
+from lendlake.changes.outcomes import OUTCOME_LOG, outcome_writes
 from lendlake.functions.logic import step_function
 from lendlake.scratch import scratch_scope
 from lendlake.snapshots import Snapshot, Write
@@ -33,7 +33,7 @@ def run_requests(base: Snapshot, raw: DataFrame, handler: Handler, today: date)
     """Answer the raw requests of the handler's kinds on one business date."""
     with scratch_scope(base.spark):
         tables, outcomes = handler.apply(Tables.in_snapshot(base), base.unseen(raw, "seq", OUTCOME_LOG), today)
-        return tables.publish(base, {OUTCOME_LOG: Write(outcomes)})
+        return tables.publish(base, outcome_writes(outcomes))
 
 
 def run_log(
@@ -47,7 +47,7 @@ def run_log(
     with scratch_scope(base.spark):
         requests = prepare(unanswered, kinds, step_function(F.col("seq"), starts))
         tables, outcomes = apply(Tables.in_snapshot(base), requests)
-        return tables.publish(base, {OUTCOME_LOG: Write(outcomes)}, business_date=reached.isoformat())
+        return tables.publish(base, outcome_writes(outcomes), business_date=reached.isoformat())
 
 
 def run_import(
@@ -56,8 +56,8 @@ def run_import(
     """Load import rows, and set the refused ones aside with their payload and fault."""
     with scratch_scope(base.spark):
         tables, outcomes = load(Tables.in_snapshot(base), base.unseen(raw, "row_no", IMPORT_LOG), today)
-        refused = outcomes.where(F.col("outcome") != LOADED).drop("new_id").join(raw.select("row_no", "payload"), "row_no")
-        logs = {IMPORT_LOG: Write(outcomes.drop("fault")), QUARANTINED_IMPORTS: Write(refused)}
+        refused = outcomes.where(F.col("outcome") != LOADED).join(raw.select("row_no", "payload"), "row_no")
+        logs = {IMPORT_LOG: Write(outcomes.drop("fault")), QUARANTINED_IMPORTS: Write(refused.drop("new_id"))}
         return tables.publish(base, logs)
 
 

@@ -4,7 +4,7 @@ Each check takes `waiting`, import rows as typed by `lendlake.sources.imports.ty
 names its row by `origin` ("stored" or "import"), `table_name` and `row_id` (own id or row_no).
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,34 +12,32 @@ from pyspark.sql import functions as F
 from lendlake.functions.constraints import domain_faults, null_faults, unique_key, width_faults
 from lendlake.functions.text import used_width
 from lendlake.operators.frames import union_all
-from lendlake.operators.lookups import join_summary
-from lendlake.schema import INT, TABLES, TEXT, Table
+from lendlake.schema import INT, TABLES, Table
 from lendlake.scratch import materialize
-from lendlake.sources.imports import per_target, targets
 from lendlake.tables import Tables
 
 ROW = ("origin", "table_name", "row_id")
 
-# Given a table and whether its rows are stored, a struct for each possible finding, null where it does not apply.
-Findings = Callable[[Table, bool], list[Column]]
 
+def _stored(tables: Tables, table: Table) -> DataFrame:
+    return tables[table.name].withColumns(dict(zip(ROW, (F.lit("stored"), F.lit(table.name), F.col(table.id)))))
 
-def _examine(tables: Tables, waiting: DataFrame, examined: Iterable[Table], findings: Findings) -> DataFrame:
-    """One row per finding, in one pass over each stored table and one over all waiting rows."""
 
-    def report(rows: DataFrame, origin: str, table_name: Column, row_id: str, found: Column) -> DataFrame:
-        identity = [value.alias(name) for value, name in zip((F.lit(origin), table_name, F.col(row_id)), ROW)]
-        exploded = rows.select(*identity, F.explode(found).alias("finding"))
-        return exploded.where(F.col("finding").isNotNull()).select(*ROW, "finding.*")
+def _readable(waiting: DataFrame) -> DataFrame:
+    named = waiting.withColumnsRenamed({"target_table": "table_name", "row_no": "row_id"})
+    return named.where("readable").withColumn("origin", F.lit("import"))
 
-    reports, for_imports = [], {}
-    for table in examined:
-        found = F.array(*findings(table, True))
-        reports.append(report(tables[table.name], "stored", F.lit(table.name), table.id, found))
-        if import_findings := findings(table, False):
-            for_imports[table.name] = F.array(*import_findings)
-    imports = report(waiting.where("readable"), "import", F.col("target_table"), "row_no", per_target(for_imports))
-    return union_all([*reports, imports])
+
+def _examine(tables: Tables, waiting: DataFrame, findings: Callable[[Table], list[Column]]) -> DataFrame:
+    """One row per finding, in one pass over each stored table and one over all waiting rows.
+
+    `findings` gives a struct for each finding that a table's rows can have, null where it does not apply.
+    """
+    possible = {table: F.array(*found) for table in TABLES.values() if (found := findings(table))}
+    by_table = F.coalesce(*[F.when(F.col("table_name") == table.name, found) for table, found in possible.items()])
+    passes = [*[(_stored(tables, table), found) for table, found in possible.items()], (_readable(waiting), by_table)]
+    exploded = union_all(rows.select(*ROW, F.explode(found).alias("finding")) for rows, found in passes)
+    return exploded.where(F.col("finding").isNotNull()).select(*ROW, "finding.*")
 
 
 def _finding(holds: Column, **details: object) -> Column:
@@ -47,51 +45,57 @@ def _finding(holds: Column, **details: object) -> Column:
 
 
 def check_not_null(tables: Tables, waiting: DataFrame) -> DataFrame:
-    """Mandatory columns that are null. A waiting row needs no id yet."""
+    """Mandatory columns that are null. A waiting row needs no id of its own yet, as it has its row_no."""
 
-    def findings(table: Table, is_stored: bool) -> list[Column]:
-        own_id = {table.id: F.col(table.id).isNull()} if is_stored else {}
-        return [_finding(fault, column_name=name) for name, fault in (own_id | null_faults(table)).items()]
+    def findings(table: Table) -> list[Column]:
+        faults = {table.id: F.col("row_id").isNull(), **null_faults(table)}
+        return [_finding(fault, column_name=name) for name, fault in faults.items()]
 
-    return _examine(tables, waiting, TABLES.values(), findings)
+    return _examine(tables, waiting, findings)
 
 
 def check_domains(tables: Tables, waiting: DataFrame) -> DataFrame:
     """Impossible copy counts, member types and loan states."""
 
-    def findings(table: Table, _: bool) -> list[Column]:
+    def findings(table: Table) -> list[Column]:
         return [_finding(fault, rule=rule) for rule, fault in domain_faults(table).items()]
 
-    return _examine(tables, waiting, filter(domain_faults, TABLES.values()), findings)
+    return _examine(tables, waiting, findings)
 
 
 def check_widths(tables: Tables, waiting: DataFrame) -> DataFrame:
     """Texts wider than their column, with both lengths, and amounts too large to store."""
 
-    def finding(table: Table, name: str, fault: Column) -> Column:
-        width = table.field(name).width
+    def finding(name: str, width: int | None, fault: Column) -> Column:
         actual, allowed = F.lit(used_width(name) if width else None), F.lit(width)
         return _finding(fault, column_name=name, actual_length=actual.cast(INT), allowed_length=allowed.cast(INT))
 
-    def findings(table: Table, _: bool) -> list[Column]:
-        return [finding(table, name, fault) for name, fault in width_faults(table).items()]
+    def findings(table: Table) -> list[Column]:
+        return [finding(name, table.field(name).width, fault) for name, fault in width_faults(table).items()]
 
-    return _examine(tables, waiting, TABLES.values(), findings)
+    return _examine(tables, waiting, findings)
 
 
 def check_unique(tables: Tables, waiting: DataFrame) -> DataFrame:
     """Rows that share a primary or unique key with any other stored or waiting row."""
 
-    def findings(table: Table, is_stored: bool) -> list[Column]:
-        keys = {"primary_key": F.col(table.id).cast(TEXT)} if is_stored else {}
-        if table.unique:
-            keys[table.unique_name] = unique_key(table)
-        return [_finding(value.isNotNull(), key_name=name, value=value) for name, value in keys.items()]
+    def findings(table: Table) -> list[Column]:
+        key = unique_key(table)
+        return [_finding(key.isNotNull(), key_name=table.unique_name, value=key)] if table.unique else []
+
+    ids = union_all(
+        _stored(tables, table).select(*ROW, F.lit("primary_key").alias("key_name"), F.col(table.id).alias("value"))
+        for table in TABLES.values()
+    )
+    keys = materialize(_examine(tables, waiting, findings))
+    return _sharing_a_value(ids).unionByName(_sharing_a_value(keys))
+
 
-    keys = _examine(tables, waiting, TABLES.values(), findings)
+def _sharing_a_value(keys: DataFrame) -> DataFrame:
+    """Shared values are rare, and storing them first lets Spark see that and spare `keys` a second shuffle."""
     key = ["table_name", "key_name", "value"]
-    shared = keys.groupBy(*key).agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
-    return join_summary(keys, shared, key, "inner").select(*ROW, "key_name", "group_size")
+    shared = materialize(keys.groupBy(*key).agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1))
+    return keys.join(shared, key).select(*ROW, "key_name", "group_size")
 
 
 def broken_references(tables: Tables, table: Table, rows: DataFrame, *kept: str) -> DataFrame:
@@ -108,14 +112,7 @@ def check_foreign_keys(tables: Tables, waiting: DataFrame) -> DataFrame:
     """References without a stored parent. Waiting rows are never parents."""
     children = [table for table in TABLES.values() if table.references]
     references = [field.name for table in children for field in table.references]
-    imports = materialize(
-        waiting.where(F.col("readable") & targets(*[table.name for table in children]))
-        .select(F.lit("import"), "target_table", "row_no", *references)
-        .toDF(*ROW, *references)
+    imports = materialize(_readable(waiting).select(*ROW, *references).dropna("all", subset=references))
+    return union_all(
+        broken_references(tables, table, union_all([_stored(tables, table), imports]), *ROW) for table in children
     )
-
-    def examined(table: Table) -> DataFrame:
-        identity = dict(zip(ROW, (F.lit("stored"), F.lit(table.name), F.col(table.id))))
-        return union_all([tables[table.name].withColumns(identity), imports])
-
-    return union_all(broken_references(tables, table, examined(table), *ROW) for table in children)

@@ -72,7 +72,9 @@ class Snapshot:
             raise KeyError(f"the store at {self.root} has no dataset {name!r}")
         schema = schema or StructType.fromJson(self.datasets[name]["schema"])
         folders = self.folders(name, only) if name in self else []
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def unseen(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
         """The rows whose key none of the named datasets holds yet."""
@@ -88,15 +90,20 @@ class Snapshot:
         """Start the next version from nothing."""
         return replace(self, datasets={}, marks={})
 
+    def stage(self, writes: Mapping[str, Write], **marks: Any) -> Self:
+        """Write data that only the returned snapshot can read, until that is published."""
+        written = concurrently(self.spark, lambda name: self._write(name, writes[name]), writes)
+        return replace(self, datasets={**self.datasets, **written}, marks={**self.marks, **marks})
+
     def publish(self, writes: Mapping[str, Write], **marks: Any) -> Self:
-        """Store all `writes` and `marks` as the next version, or none of them.
+        """Make `writes`, `marks` and anything staged or linked the next version, all at once.
 
         Raises FileExistsError if another run has published on top of this snapshot meanwhile.
         """
-        written = concurrently(self.spark, lambda name: self._write(name, writes[name]), writes)
-        content = {"datasets": {**self.datasets, **written}, "marks": {**self.marks, **marks}}
-        _manifest(self.spark, self.root, self.version + 1).create_text(json.dumps(content))
-        return replace(self, version=self.version + 1, **content)
+        staged = replace(self.stage(writes, **marks), version=self.version + 1)
+        content = json.dumps({"datasets": staged.datasets, "marks": staged.marks})
+        _manifest(self.spark, self.root, staged.version).create_text(content)
+        return staged
 
     def _write(self, name: str, write: Write) -> dict:
         folder = SharedPath(self.spark, f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from lendlake.functions.logic import any_of
 from lendlake.functions.text import parse_string_object, parse_value
 from lendlake.operators.frames import spread
-from lendlake.schema import ID, INT, TABLES, TEXT, TODAY
+from lendlake.schema import ID, INT, TABLES, TEXT, TODAY, table_named
 from lendlake.sources.parquet import read_checked
 
 IMPORT_ROWS = T.StructType(
@@ -27,7 +27,21 @@ _FIELDS = [(table, field) for table in TABLES.values() for field in table.fields
 
 
 def read_import_rows(spark: SparkSession, path: str) -> DataFrame:
-    return read_checked(spark, path, IMPORT_ROWS)
+    return spread(read_checked(spark, path, IMPORT_ROWS))
+
+
+def as_import_rows(rows: DataFrame, name: str, row_no: str, batch_id: int = 0) -> DataFrame:
+    """Any DataFrame, such as a CSV file, as one insert into a table. Columns that it lacks take their defaults.
+
+    `row_no` names a column of numbers that orders the rows and that no other load into the store has used.
+    """
+    texts = {
+        column: (rows[column].cast(INT) if kind == "boolean" else rows[column]).cast(TEXT)
+        for column, kind in rows.dtypes
+        if column in table_named(name).columns
+    }
+    payload = F.to_json(F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values())))
+    return rows.select(rows[row_no].cast(ID), F.lit(batch_id).cast(ID), F.lit(name), payload).toDF(*IMPORT_ROWS.names)
 
 
 def targets(*names: str) -> Column:
@@ -60,7 +74,7 @@ def type_rows(raw: DataFrame, today: date) -> DataFrame:
 
     # Exploding a single element stops later filters from being rewritten into repeated JSON parsing.
     as_map = F.explode(F.array(parse_string_object(F.col("payload"), allow_nulls=True)))
-    typed = spread(raw).withColumn("sent", as_map).withColumns(values)
+    typed = raw.withColumn("sent", as_map).withColumns(values)
     readable = targets(*TABLES) & sent.isNotNull() & ~any_of(misspelt)
     return typed.withColumns({"readable": readable, "defaults_used": sum(defaulted)}).drop(sent)
 

@@ -14,7 +14,8 @@ WEEKLY_CHART = "weekly_chart"
 
 
 def weekly_chart(snapshot: Snapshot) -> DataFrame:
-    return snapshot.read(WEEKLY_CHART, "week_start date, book_rank int, book_id long, title string, times_borrowed long")
+    columns = "week_start date, book_rank int, book_id long, title string, times_borrowed long"
+    return snapshot.read(WEEKLY_CHART, columns)
 
 
 def chart_loans(stream: Stream, feed: str, books: DataFrame, count: int = 10) -> StreamingQuery:

@@ -87,6 +87,10 @@ def _merge(spans: DataFrame, pause: timedelta) -> DataFrame:
         spans.withColumn("after_pause", F.col("started_at") - busy_until > F.lit(pause))
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy("terminal_id", "session")
-        .agg(F.min("started_at").alias("started_at"), F.sum("search_count").alias("search_count"), F.max("last").alias("last"))
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.sum("search_count").alias("search_count"),
+            F.max("last").alias("last"),
+        )
         .drop("session")
     )

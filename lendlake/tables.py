@@ -12,6 +12,7 @@ from lendlake.functions.loans import is_open
 from lendlake.operators.frames import empty_frame, union_all
 from lendlake.schema import BORROWINGS, TABLES, table_named
 from lendlake.scratch import materialize
+from lendlake.session import concurrently
 from lendlake.snapshots import Snapshot, Write
 
 # Only open loans ever change. Keeping them apart means that no job rewrites the loan history,
@@ -68,10 +69,12 @@ class Tables:
 
         @cache
         def source(name: str) -> DataFrame:
-            if name == BORROWINGS.name:
-                return source(CLOSED_LOANS).unionByName(source(OPEN_LOANS))
-            # A linked loans file backs both parts, so each part keeps only its own rows.
-            return _parts_of(PARTS[name].name, snapshot.read(name))[name]
+            # One linked loans file can back both parts, so each part keeps only its own rows.
+            if name != BORROWINGS.name:
+                return _parts_of(PARTS[name].name, snapshot.read(name))[name]
+            if snapshot.folders(CLOSED_LOANS) == snapshot.folders(OPEN_LOANS):
+                return snapshot.read(CLOSED_LOANS)
+            return source(CLOSED_LOANS).unionByName(source(OPEN_LOANS))
 
         return cls(snapshot.spark, source, snapshot.marks.get("last_ids", {}))
 
@@ -126,12 +129,16 @@ class Tables:
 
     def materialized(self) -> Self:
         """The same tables with the pending changes computed, which keeps the plans of chained jobs short."""
-        computed = {name: replace(write, rows=materialize(write.rows)) for name, write in self.pending.items()}
-        return replace(self, pending=computed)
+        computed = concurrently(self.spark, lambda name: materialize(self.pending[name].rows), self.pending)
+        return replace(self, pending={name: replace(self.pending[name], rows=rows) for name, rows in computed.items()})
+
+    def stage(self, base: Snapshot, also: Mapping[str, Write] | None = None) -> Snapshot:
+        """Write the pending changes and `also` on top of `base`, with the issued ids, without publishing them."""
+        return base.stage({**self.pending, **(also or {})}, last_ids=dict(self.recorded_ids))
 
     def publish(self, base: Snapshot, also: Mapping[str, Write] | None = None, **marks: object) -> Snapshot:
         """Publish the pending changes, the issued ids and `also` together, on top of `base`."""
-        return base.publish({**self.pending, **(also or {})}, last_ids=dict(self.recorded_ids), **marks)
+        return self.stage(base, also).publish({}, **marks)
 
 
 class Change(NamedTuple):

@@ -14,17 +14,21 @@ from tests.support import SCHEMAS, TODAY, Dataset, request
 FIRST_ID = 2**33
 SIZES = {"authors": 6, "categories": 4, "books": 40, "members": 25, "borrowings": 400, "fines": 300}
 
-TITLES = ["River Stone", "river stone  ", " River Stone", "100% Études", "The\nEnd of a_b", 'C:\\ "[x]"\t', "", "📘" * 200]
+TITLES = ["River Stone", "river stone  ", " River Stone", "100% Études"]
+TITLES += ["The\nEnd of a_b", 'C:\\ "[x]"\t', "", "📘" * 200]
 NAMES = ["Sam Reed", "SAM REED ", "Zoë Vale", "zoë vale", "", "Lee Park"]
 PHONES = [None, "", "n/a", "555-010", "555-0100", "(555) 01 00", "555-0101", "5550102"]
-ADDRESSES = [None, "", "  ", "1 Elm St", "1 ELM ST ", " 1 Elm St", "2 Oak Rd", "5550102", *[f"{n} Ash" for n in range(20)]]
+ADDRESSES = [None, "", "  ", "1 Elm St", "1 ELM ST ", " 1 Elm St", "2 Oak Rd", "5550102"]
+ADDRESSES += [f"{number} Ash" for number in range(20)]
 STATES = ["Borrowed"] * 5 + ["BORROWED ", "Overdue", "overdue", "Returned", "Returned", "RETURNED "]
 TERMS = [
-    *[None, "", "  ", "stone", " STONE ", "river sto", "river stone", "r", "ét", "nowhere", "📘" * 250, "\\", "]", "a-1"],
+    *[None, "", "  ", "stone", " STONE ", "river sto", "river stone", "r", "ét", "nowhere"],
+    *["📘" * 250, "\\", "]", "a-1"],
     *["%", "_", "_" * 14, "%_%_", "the%of", "r_ver", "e_e", "100[%]", "[[]x]", "[x", "[]", "[^]", "[a-c]", "[^a-z]"],
     *["[z-a]", "[^z-a]", "[-1]", "[a-]1", "[r-s][t-u]", "[^ ]%[0-9]", "a[_]b", "stone%river", "%a%e%i%o%u%"],
 ]
-BROKEN_BODIES = [None, "", "null", "[]", "{}", '{"bookId": 1}', '{"bookId": "1"', "{'title': 'x'}", '{"a": null}', "{} x"]
+BROKEN_BODIES = [None, "", "null", "[]", "{}"]
+BROKEN_BODIES += ['{"bookId": 1}', '{"bookId": "1"', "{'title': 'x'}", '{"a": null}', "{} x"]
 BROKEN_NUMBERS = ["", "1.5", "1e3", "٣", "7\n", "9" * 20]
 
 # A loan can be late without having been swept only after a day on which nothing came back.
@@ -74,7 +78,8 @@ class _Maker:
         return rows + self.rng.sample(rows, len(rows) // 20)
 
     def authors(self, own_id: int) -> tuple:
-        return own_id, *self.pick([("Ann Lee", "Ray"), ("Ann", "Lee Ray"), ("ANN ", "lee ray")]), self.pick([None, "NZ"])
+        names = self.pick([("Ann Lee", "Ray"), ("Ann", "Lee Ray"), ("ANN ", "lee ray")])
+        return own_id, *names, self.pick([None, "NZ"])
 
     def categories(self, own_id: int) -> tuple:
         return own_id, self.pick(["Études", "poetry", "Poetry ", "Geology"]), self.pick([None, "", "x" * 256])
@@ -89,7 +94,8 @@ class _Maker:
     def members(self, own_id: int) -> tuple:
         contacts = self.email(40), self.rarely(None, PHONES, 0.6), self.pick(ADDRESSES)
         kind = self.pick(["Student", "FACULTY ", "public", " Student"])
-        return own_id, self.pick(NAMES), *contacts, kind, self.day(-900, 0), own_id == FIRST_ID or self.rng.random() < 0.8
+        name, joined = self.pick(NAMES), self.day(-900, 0)
+        return own_id, name, *contacts, kind, joined, own_id == FIRST_ID or self.rng.random() < 0.8
 
     def borrowings(self, own_id: int) -> tuple:
         borrowed = self.rarely(self.day(-20, -10), [self.day(-1000, 5)], 0.3)
@@ -121,7 +127,13 @@ class _Maker:
             "categoryId": self.number(self.ref("categories")),
             "publishYear": self.number(self.rarely(1999, [2**31])),
         }
-        member = {"fullName": self.text(NAMES[:2], 100), "phone": self.text(PHONES[:3], 20), "address": self.text([""], 255)}
+        member = {
+            "fullName": self.text(NAMES[:2], 100),
+            "phone": self.text(PHONES[:3], 20),
+            "address": self.text([""], 255),
+        }
+        new_member = {"email": self.email(80), "memberType": self.pick(["PUBLIC ", "Faculty", "Staff"])}
+        standing = {"isActive": self.rarely("1", ["0", "true"], 0.2)}
         loan = {
             "bookId": self.number(self.ref("books", self.rarely(0.7, [1.0], 0.3))),
             "memberId": self.number(self.ref("members")),
@@ -131,8 +143,8 @@ class _Maker:
             ("add_book", book | new_book, {}),
             ("edit_book", book, {"book_id": self.ref("books")}),
             ("delete_book", None, {"book_id": self.ref("books")}),
-            ("add_member", member | {"email": self.email(80), "memberType": self.pick(["PUBLIC ", "Faculty", "Staff"])}, {}),
-            ("edit_member", member | {"isActive": self.rarely("1", ["0", "true"], 0.2)}, {"member_id": self.ref("members")}),
+            ("add_member", member | new_member, {}),
+            ("edit_member", member | standing, {"member_id": self.ref("members")}),
             ("deactivate_member", None, {"member_id": self.ref("members")}),
             ("borrow", loan, {"fine_id": FIRST_ID}),
             ("return", None, {"borrow_id": self.ref("borrowings", share=0.5)}),
@@ -141,7 +153,8 @@ class _Maker:
         kind, body, path = self.rng.choices(calls, weights=[3, 3, 3, 2, 3, 1, 8, 9, 2])[0]
         body = body and {key: value for key, value in body.items() if self.rng.random() > 0.03}
         sent = datetime(2024, 3, OPEN_DAYS[len(OPEN_DAYS) * index // count], 2) - timedelta(hours=self.rarely(0, [30]))
-        return request(FIRST_ID + index**2, kind, self.rarely(body, BROKEN_BODIES), sent, **self.rarely(path, [{}], 0.03))
+        body, path = self.rarely(body, BROKEN_BODIES), self.rarely(path, [{}], 0.03)
+        return request(FIRST_ID + index**2, kind, body, sent, **path)
 
     def search(self, index: int) -> tuple:
         start = self.pick([datetime(2024, 3, 9, 23, 45), datetime(2024, 3, 10, 1, 50), datetime(2024, 3, 12, 23, 50)])
@@ -150,7 +163,10 @@ class _Maker:
 
     def import_row(self, index: int) -> tuple:
         payloads = {
-            "authors": {"first_name": self.text(["Ann", "Ann Lee"], 50), "last_name": self.pick(["Lee Ray", self.isbn(9)])},
+            "authors": {
+                "first_name": self.text(["Ann", "Ann Lee"], 50),
+                "last_name": self.pick(["Lee Ray", self.isbn(9)]),
+            },
             "categories": {"category_name": self.pick(["POETRY", self.isbn(20)]), "category_id": "ignored"},
             "books": {
                 "isbn": self.isbn(60),
@@ -179,6 +195,7 @@ class _Maker:
             },
         }
         table = self.pick(list(payloads))
-        values = {key: self.rarely(text, [None], 0.02) for key, text in payloads[table].items() if self.rng.random() > 0.04}
+        sent = [key for key in payloads[table] if self.rng.random() > 0.04]
+        values = {key: self.rarely(payloads[table][key], [None], 0.02) for key in sent}
         payload = self.rarely(json.dumps(values), BROKEN_BODIES, 0.03)
         return FIRST_ID + 3 * index, self.rng.randrange(300), self.rarely(table, ["Books"], 0.02), payload

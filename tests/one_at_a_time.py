@@ -11,7 +11,12 @@ from lendlake.schema import TABLES
 from lendlake.tables import Tables
 from tests.support import Dataset, keyed
 
-DETAILS = {"borrow": ("borrow_id", "due_date"), "return": ("fine_id", "fine_amount"), "add_book": ("book_id",), "add_member": ("member_id",)}
+DETAILS = {
+    "borrow": ("borrow_id", "due_date"),
+    "return": ("fine_id", "fine_amount"),
+    "add_book": ("book_id",),
+    "add_member": ("member_id",),
+}
 
 
 class BadRequest(Exception):
@@ -102,7 +107,8 @@ class Library:
                 loan["status"] = "Overdue"
 
     def on_borrow(self, call: Call):
-        book_id, member_id, days = call.integer("bookId", 64), call.integer("memberId", 64), call.integer("dueDays", 32, "14")
+        book_id, member_id = call.integer("bookId", 64), call.integer("memberId", 64)
+        days = call.integer("dueDays", 32, "14")
         if book_id not in self.books or self.books[book_id]["available_copies"] <= 0:
             return "NO_COPIES"
         if member_id not in self.members or not self.members[member_id]["is_active"]:
@@ -186,7 +192,8 @@ class Library:
 
     def on_edit_member(self, call: Call):
         member = self.members.get(call.path("member_id"))
-        name, phone, address, flag = call.text("fullName"), call.text("phone", ""), call.text("address", ""), call.text("isActive")
+        name, flag = call.text("fullName"), call.text("isActive")
+        phone, address = call.text("phone", ""), call.text("address", "")
         if not member:
             return "NO_MATCH"
         if _too_long((name, 100), (phone, 20), (address, 255)):

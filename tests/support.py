@@ -99,7 +99,7 @@ def sql_differences(result: DataFrame, name: str, folder: str, ordered: bool = F
         return [tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows]
 
     found, expected = result.toArrow(), run_sql(spec(name), folder)
-    found_columns, expected_columns = ([(field.name, field.type) for field in side.schema] for side in (found, expected))
+    found_columns, expected_columns = (list(zip(side.column_names, side.schema.types)) for side in (found, expected))
     if found_columns != expected_columns:
         return f"columns {found_columns} instead of {expected_columns}"
     found_rows, expected_rows = comparable(found), comparable(expected)

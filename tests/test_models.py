@@ -31,7 +31,8 @@ def test_late_returns_are_ranked_and_calibrated(spark):
 def test_a_saved_lateness_model_scores_loans_whose_outcome_it_cannot_see(spark, odd, odd_dir, tmp_path):
     folder = str(tmp_path / "model")
     first = keyed(queries.predict_late_return(spark, odd_dir, folder), "borrow_id")
-    unseen = [{**loan, "return_date": None, "status": "Borrowed"} for loan in odd["borrowings"] if loan["borrow_id"] in first]
+    still_out = {"return_date": None, "status": "Borrowed"}
+    unseen = [loan | still_out for loan in odd["borrowings"] if loan["borrow_id"] in first]
     scored = LatenessModel.load(spark, folder).score(open_tables(spark, odd_dir), frame(spark, "borrowings", unseen))
     probabilities = dict(tuples(scored.select("borrow_id", "late_probability")))
     assert probabilities == {loan: row["late_probability"] for loan, row in first.items()} != {}
@@ -76,7 +77,7 @@ def test_members_who_have_read_nearly_everything_get_what_is_left(spark, odd, tm
     books = [book["book_id"] for book in odd["books"]]
     readings = [(keen, book) for book in books[:-3]] + [(keener, book) for book in books]
     loan = {"borrow_date": date(2023, 1, 1), "due_date": date(2023, 2, 1), "status": "Returned"}
-    extra = [{**loan, "borrow_id": n, "member_id": member, "book_id": book} for n, (member, book) in enumerate(readings)]
+    extra = [dict(loan, borrow_id=n, member_id=member, book_id=book) for n, (member, book) in enumerate(readings)]
     dataset = {**odd, "borrowings": odd["borrowings"] + extra}
 
     read, _ = reading_before_and_after(dataset, ODD_START)
@@ -139,7 +140,8 @@ def test_habits_of_odd_members(spark, odd, odd_dir):
     for loan in odd["borrowings"]:
         loans[loan["member_id"]].append(loan)
     result = records(queries.segment_members(spark, odd_dir))
-    assert sorted(row["member_id"] for row in result) == sorted(loans.keys() & {row["member_id"] for row in odd["members"]})
+    stored = {member["member_id"] for member in odd["members"]}
+    assert sorted(row["member_id"] for row in result) == sorted(loans.keys() & stored)
     for row in result:
         own = loans[row["member_id"]]
         assert row["loan_count"] == len(own)

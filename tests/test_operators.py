@@ -43,7 +43,8 @@ def test_a_hot_key_is_cut_into_even_slices(spark, rng, many_slices):
 
 @pytest.mark.parametrize("keys, descending", [(["key"], False), (["key"], True), ([], False)])
 def test_running_aggregates_cover_exactly_the_earlier_rows(spark, rng, many_slices, keys, descending):
-    rows = [(place, key or None, rng.choice([None, None, rng.randint(-9, 9)])) for place, key in enumerate(hot_keys(rng, 300))]
+    values = [None] * 40 + list(range(-9, 10))
+    rows = [(place, key or None, rng.choice(values)) for place, key in enumerate(hot_keys(rng, 300))]
     value, order = F.col("value"), F.desc("place") if descending else "place"
     folds = {"total": total_of(value), "high": greatest_of(value), "low": least_of(value)}
     result = running(frame(spark, "place long, key long, value long", rows), keys, [order], **folds)
@@ -153,7 +154,9 @@ def test_communities_recover_from_wrong_seeds_despite_a_book_that_everyone_reads
     edges = {(reader, 3 * rng.randrange(1, 15) + reader % 3) for reader in range(90) for _ in range(8)}
     edges |= {(reader, 0) for reader in range(90)}
     seeds = [(book, (book + (book % 5 == 0)) % 3) for book in range(45)]
-    readers, books = two_sided_communities(frame(spark, "reader long, book long", edges), frame(spark, "a long, b long", seeds))
+    readers, books = two_sided_communities(
+        frame(spark, "reader long, book long", edges), frame(spark, "book long, community long", seeds)
+    )
     for side in (readers, books.where("node > 0")):
         for node, row in keyed(side, "node").items():
             assert row["community"] == node % 3

@@ -62,7 +62,7 @@ def test_a_book_with_a_third_of_all_loans_is_split_in_a_join(spark, configure):
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, configure):
     configure(AS_IF_LARGE)
-    rows = spark.range(30_000, numPartitions=8).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     summary = rows.groupBy("key").agg(F.min("id").alias("first"))
     assert "skew=true" not in plan_of(rows.join(summary, "key", "left"), run=True)
     assert "skew=true" in plan_of(join_summary(rows, summary, ["key"]), run=True)
