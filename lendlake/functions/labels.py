@@ -21,9 +21,9 @@ def date_text(column: str) -> Column:
     return F.coalesce(F.date_format(column, DATE_FORMAT), F.lit(NO_DATE))
 
 
-def money_text(column: str) -> Column:
-    """Whole units without separators; halves round away from zero."""
-    return F.concat(F.lit(CURRENCY), F.round(column).cast(TEXT))
+def money_text(column: str, currency: str = CURRENCY) -> Column:
+    """Whole units without separators; halves go away from zero."""
+    return F.concat(F.lit(currency), F.round(column).cast(TEXT))
 
 
 def lateness_text(days: str, suffix: str) -> Column:

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.changes.outcomes import OK
+from lendlake.changes.returns import return_reason, returns_in_context
 from lendlake.functions.loans import days_overdue, has_status, is_open, is_past_due, needs_sweep, tariff
 from lendlake.functions.logic import all_that_hold, any_of, first_that_holds
 from lendlake.functions.text import parse_string_object, parse_value
@@ -77,6 +79,16 @@ def reconcile_stock(tables: Tables) -> DataFrame:
     )
 
 
+def unreturnable_loans(tables: Tables, today: date) -> DataFrame:
+    """Open loans that could not come back today even with Overdue loans accepted, and the reason.
+
+    Each is judged as if it were the day's first return, so these need a correction by hand.
+    """
+    returns = tables.open_loans.select("borrow_id", "member_id", F.lit(today).alias("business_date"))
+    judged = returns_in_context(tables, returns, allow_overdue=True).withColumn("reason", return_reason(F.lit(True)))
+    return judged.where(F.col("reason") != OK).select("borrow_id", "book_id", "member_id", "due_date", "reason")
+
+
 def reconcile_fines(tables: Tables) -> DataFrame:
     """Fines that are missing, wrong, unfounded or without a loan, going by the tariff."""
     expected, charged = F.col("expected_amount"), F.col("fine_amount")

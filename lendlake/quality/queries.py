@@ -55,6 +55,11 @@ def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_stock(open_tables(spark, data_dir))
 
 
+def unreturnable_loans(spark: SparkSession, data_dir: str, today: date = DEFAULT_BUSINESS_DATE) -> DataFrame:
+    """Open loans whose return would be refused today, to be put right before the member is at the desk."""
+    return audits.unreturnable_loans(open_tables(spark, data_dir), today)
+
+
 def reconcile_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored fines that differ from what the tariff gives for each return."""
     return audits.reconcile_fines(open_tables(spark, data_dir))

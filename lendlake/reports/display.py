@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.labels import date_text, either_text, lateness_text, money_text, plain_text
+from lendlake.reports.circulation import dashboard
 from lendlake.reports.fines import fine_details
+from lendlake.reports.loans import overdue_report
 from lendlake.reports.views import books_view, open_loans_view
 from lendlake.tables import Tables
 
@@ -24,6 +26,25 @@ def format_loan_report(tables: Tables, today: date) -> DataFrame:
     )
 
 
+def format_overdue_report(tables: Tables, today: date) -> DataFrame:
+    """The overdue report, in its order. Here a loan that is due today reads "0 days", not "On time"."""
+    return overdue_report(tables, today).select(
+        "full_name",
+        "email",
+        plain_text("phone").alias("phone_text"),
+        "title",
+        date_text("due_date").alias("due_text"),
+        F.concat(plain_text("days_overdue"), F.lit(" days")).alias("overdue_text"),
+    )
+
+
+def format_dashboard(tables: Tables, today: date) -> DataFrame:
+    """The five headline figures as text, with the unpaid fines in whole units."""
+    figures = dashboard(tables, today)
+    texts = {name: plain_text(name) for name in figures.columns}
+    return figures.withColumns(texts | {"pending_fines": money_text("pending_fines", currency="")})
+
+
 def format_catalog_report(tables: Tables) -> DataFrame:
     """The catalogue with stock as "available/total" and no null anywhere."""
     return books_view(tables).select(

@@ -155,6 +155,16 @@ def format_loan_report(spark: SparkSession, data_dir: str, today: date = DEFAULT
     return display.format_loan_report(open_tables(spark, data_dir), today)
 
 
+def format_overdue_report(spark: SparkSession, data_dir: str, today: date = DEFAULT_BUSINESS_DATE) -> DataFrame:
+    """The overdue report with readable dates and lateness, as a list to work through by phone."""
+    return display.format_overdue_report(open_tables(spark, data_dir), today)
+
+
+def format_dashboard(spark: SparkSession, data_dir: str, today: date = DEFAULT_BUSINESS_DATE) -> DataFrame:
+    """The five headline figures as text."""
+    return display.format_dashboard(open_tables(spark, data_dir), today)
+
+
 def format_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with stock and availability labels."""
     return display.format_catalog_report(open_tables(spark, data_dir))

@@ -29,6 +29,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark renders every plan as text at every adaptive step; the short form is enough for event logs.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every Column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,7 +63,9 @@ class Snapshot:
 
     def folders(self, name: str, only: Callable[[str], bool] | None = None) -> list[str]:
         """The Parquet folders of a dataset, or of the sections whose label passes `only`."""
-        return [path for label, path in self.datasets[name]["folders"] if only is None or only(label)]
+        paths = [path for label, path in self.datasets[name]["folders"] if only is None or only(label)]
+        # The store's own folders are relative, so that it can be moved. Linked data has a full URI.
+        return [path if urlparse(path).scheme else f"{self.root}/{path}" for path in paths]
 
     def read(
         self, name: str, schema: StructType | str | None = None, only: Callable[[str], bool] | None = None
@@ -106,14 +109,14 @@ class Snapshot:
         return staged
 
     def _write(self, name: str, write: Write) -> dict:
-        folder = SharedPath(self.spark, f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}")
-        path = folder.absolute()
+        path = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{path}"
         if write.section is None:
-            write.rows.write.parquet(path)
+            write.rows.write.parquet(folder)
             added = [["", path]]
         else:
-            write.rows.withColumn(_SECTION, write.section).write.partitionBy(_SECTION).parquet(path)
-            sections = [child for child in folder.children() if child.startswith(f"{_SECTION}=")]
+            write.rows.withColumn(_SECTION, write.section).write.partitionBy(_SECTION).parquet(folder)
+            sections = [child for child in SharedPath(self.spark, folder).children() if child.startswith(_SECTION)]
             added = [[section.partition("=")[2], f"{path}/{section}"] for section in sections]
         earlier = self.datasets[name]["folders"] if name in self else []
         kept = [[label, location] for label, location in earlier if write.keeps(label)]
