@@ -27,11 +27,12 @@ def page_rank(
         for _ in range(iterations):
             each_salt = F.explode(F.sequence(F.lit(0), F.col("target_salts") - 1)).alias("salt")
             scores = received.select(F.col("target").alias("source"), each_salt, "amount")
-            handed_on = F.col("share") * (floor + damping * F.zeroifnull("amount"))
+            # A score is floor + damping * amount. With the floor outside the sums, their code is generated once.
+            handed_on = floor * F.sum("share") + damping * F.sum(F.col("share") * F.zeroifnull("amount"))
             received, moved = materialize_measured(
                 routes.join(scores, ["source", "salt"], "left")
                 .groupBy("target", "target_salts")
-                .agg(F.sum(handed_on).alias("amount")),
+                .agg(handed_on.alias("amount")),
                 total=F.zeroifnull(F.sum("amount")),
             )
             floor = 1 - damping * moved["total"] / max(node_count, 1)

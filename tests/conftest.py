@@ -1,4 +1,5 @@
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -40,6 +41,28 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
     change(dict(before))
 
 
+@pytest.fixture(scope="session")
+def finished_cases() -> dict[Callable, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, finished_cases: dict) -> Callable:
+    """Give a test's `check` of its own `name`, having run those of all its selected names at once.
+
+    Jobs this small mostly wait for the scheduler, so this saves minutes.
+    """
+
+    def result_of(check: Callable[[str], object]) -> object:
+        if request.function not in finished_cases:
+            cases = [item.callspec.params for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                finished_cases[request.function] = {case["name"]: pool.submit(check, case["name"]) for case in cases}
+        return finished_cases[request.function][request.node.callspec.params["name"]].result()
+
+    return result_of
+
+
 @pytest.fixture(scope="session")
 def odd() -> Dataset:
     return odd_dataset(seed=1)
