@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.text import folded
 from lendlake.operators.frames import union_all
+from lendlake.operators.lookups import join_summary
 from lendlake.scratch import materialize
 from lendlake.tables import Tables
 
@@ -45,7 +46,7 @@ class LatenessModel:
         records = _read_records(tables.spark, folder)
         # A loan is taken out of its own member's record, or the record would give its label away.
         others = {"late": F.col("late") - F.col("label"), "punctual": F.col("punctual") - (1 - F.col("label"))}
-        examples = _with_features(tables, past.join(records, "member_id").withColumns(others))
+        examples = _in_context(tables, past, records).withColumns(others).withColumns(_derived_features())
         # One featureless example of each label keeps the fit defined whatever the history holds.
         anchors = tables.spark.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("count"))
         weighted = materialize(union_all([examples.groupBy(*_FEATURES, "label").count(), anchors]))
@@ -62,7 +63,7 @@ class LatenessModel:
 
     def score(self, tables: Tables, loans: DataFrame) -> DataFrame:
         """Add `late_probability`, using only what is known when a loan is made."""
-        scored = self.regression.transform(_with_features(tables, loans.join(self.records, "member_id", "left")))
+        scored = self.regression.transform(_in_context(tables, loans, self.records).withColumns(_derived_features()))
         return scored.select(*loans.columns, vector_to_array("probability")[1].alias("late_probability"))
 
 
@@ -70,12 +71,14 @@ def _read_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("member_id long, late long, punctual long").parquet(f"{folder}/records")
 
 
-def _with_features(tables: Tables, loans: DataFrame) -> DataFrame:
-    """The habit is rounded so that equal examples can be merged into one weighted row."""
+def _in_context(tables: Tables, loans: DataFrame, records: DataFrame) -> DataFrame:
+    types = tables.members.select("member_id", folded("member_type").alias("member_type"))
+    with_member = join_summary(loans, types.join(records, "member_id", "full"), ["member_id"])
+    return with_member.join(tables.books.select("book_id", "category_id"), "book_id", "left")
+
+
+def _derived_features() -> dict[str, Column]:
+    """The habit is kept to one decimal so that equal examples can be merged into one weighted row."""
     odds = (F.zeroifnull("late") + PRIOR_LATE) / (F.zeroifnull("punctual") + PRIOR_PUNCTUAL)
     length = F.least(F.greatest(F.datediff("due_date", "borrow_date"), F.lit(-1)), F.lit(LONGEST_DISTINCT_LENGTH))
-    return (
-        loans.join(tables.members.select("member_id", folded("member_type").alias("member_type")), "member_id", "left")
-        .join(tables.books.select("book_id", "category_id"), "book_id", "left")
-        .withColumns({"habit": F.round(F.log(odds), 1), "loan_length": length})
-    )
+    return {"habit": F.round(F.log(odds), 1), "loan_length": length}

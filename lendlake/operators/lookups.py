@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `summary` that was aggregated on the same keys.
+    """Join `rows` to a `summary` that was aggregated or joined on the same keys.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate on the join keys hands its partitions over without one. Hiding the keys in a
-    one-element array makes the summary, which is the small side, shuffle again.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and such
+    a summary hands its partitions over without one. Hiding the keys in a one-element array makes
+    the summary, which has one row per key, shuffle again.
     """
     detached = summary.select(
         F.inline(F.array(F.struct(*keys))), *[name for name in summary.columns if name not in keys]

@@ -4,15 +4,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.files import SharedPath
+from lendlake.operators.frames import empty_frame
 from lendlake.quality import audits, constraints
 from lendlake.schema import DEFAULT_BUSINESS_DATE
-from lendlake.sources.imports import read_import_rows, type_rows
+from lendlake.sources.imports import IMPORT_ROWS, read_import_rows, type_rows
 from lendlake.sources.parquet import open_tables, parquet_path
 from lendlake.sources.requests import read_requests
 
 
 def _waiting(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    return type_rows(read_import_rows(spark, parquet_path(data_dir, "import_rows")), today)
+    """The typed import rows in `data_dir`; none if it has no such feed, as when it is a store."""
+    feed = parquet_path(data_dir, "import_rows")
+    raw = read_import_rows(spark, feed) if SharedPath(spark, feed).exists() else empty_frame(spark, IMPORT_ROWS)
+    return type_rows(raw, today)
 
 
 def check_not_null(spark: SparkSession, data_dir: str, today: date = DEFAULT_BUSINESS_DATE) -> DataFrame:

@@ -89,6 +89,15 @@ class Snapshot:
         dataset = {"schema": schema.jsonValue(), "folders": [["", SharedPath(self.spark, path).absolute()]]}
         return replace(self, datasets={**self.datasets, name: dataset})
 
+    def branching_from(self, other: Self) -> Self:
+        """Take all of another store's data and marks in, without copying them."""
+        base = replace(other, root=SharedPath(self.spark, other.root).absolute())
+        datasets = {}
+        for name, dataset in other.datasets.items():
+            labels = [label for label, _ in dataset["folders"]]
+            datasets[name] = {**dataset, "folders": list(zip(labels, base.folders(name)))}
+        return replace(self, datasets={**self.datasets, **datasets}, marks={**self.marks, **other.marks})
+
     def cleared(self) -> Self:
         """Start the next version from nothing."""
         return replace(self, datasets={}, marks={})

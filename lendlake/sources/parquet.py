@@ -45,14 +45,16 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
 def open_store(spark: SparkSession, store: str, seed: str | None = None) -> Snapshot:
     """The newest snapshot of a store of tables.
 
-    A store without tables starts from the table files in `seed`. They are linked, not copied, so
-    they must stay in place.
+    A store without tables starts from `seed`, a folder of table files or another store. Its files
+    are linked, not copied, so they must stay in place.
     """
     snapshot = Snapshot.latest(spark, store)
     if all(part in snapshot for part in PARTS):
         return snapshot
     if seed is None:
         raise FileNotFoundError(f"no tables are installed in {store}")
+    if (origin := Snapshot.latest(spark, seed)).version:
+        return snapshot.branching_from(origin).publish({})
     checked = concurrently(spark, lambda name: read_table(spark, seed, name), TABLES)
     for part, table in PARTS.items():
         snapshot = snapshot.linking(part, parquet_path(seed, table.name), checked[table.name].schema)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from lendlake import Tables, open_tables
 from lendlake.plans import batches, daily
+from lendlake.plans import queries as plans
 from lendlake.plans.install import install
+from lendlake.quality.queries import check_domains
 from lendlake.reports.views import register_tables
 from lendlake.scratch import materialize, scratch_scope, shared_root
 from lendlake.snapshots import Snapshot, Write
@@ -75,6 +77,20 @@ def test_install_replaces_what_was_there_and_views_follow_the_tables(spark, odd_
     assert spark.table("books_detail").count() == spark.table("active_borrowings").count() == 0
 
 
+def test_a_trial_on_a_store_sees_its_history_and_leaves_it_alone(spark, odd_dir, tmp_path):
+    store = str(tmp_path)
+    assert plans.mark_overdue(spark, odd_dir, store).where("changed").count() > 0
+    version = Snapshot.latest(spark, store).version
+    assert plans.mark_overdue(spark, store).where("changed").count() == 0
+    assert Snapshot.latest(spark, store).version == version
+
+
+def test_a_store_can_be_audited_without_a_feed(spark, odd_dir, tmp_path):
+    open_store(spark, str(tmp_path), seed=odd_dir)
+    stored_faults = tuples(check_domains(spark, odd_dir).where("origin = 'stored'"))
+    assert sorted(tuples(check_domains(spark, str(tmp_path)))) == sorted(stored_faults) != []
+
+
 def test_a_store_without_tables_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no tables"):
         open_store(spark, str(tmp_path))
