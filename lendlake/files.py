@@ -24,7 +24,9 @@ class SharedPath:
         return self._fs.isFile(self._path)
 
     def children(self) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        """The names in this folder; none if it does not exist."""
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in statuses)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -10,7 +10,7 @@ from lendlake.reports import catalog, fines, loans, members, popularity
 from lendlake.reports.views import register_views
 from lendlake.schema import TABLES
 from lendlake.snapshots import Snapshot, Write
-from lendlake.sources.parquet import write_snapshot
+from lendlake.sources.parquet import stage_in_full
 from lendlake.tables import Tables
 
 
@@ -30,15 +30,15 @@ def standard_reports(tables: Tables, today: date) -> dict[str, DataFrame]:
 def install(source: Tables, store: str, today: date) -> DataFrame:
     """Fill `store` with the tables, register them and the views by name, and write the standard reports.
 
-    Whatever the store held before, logs included, is no longer part of it. Returns the number of
-    rows in each table, view and report.
+    All of it takes the place of what the store held before, logs included, in one step. Returns the
+    number of rows in each table, view and report.
     """
     spark = source.spark
-    filled = write_snapshot(source, Snapshot.latest(spark, store).cleared())
+    filled = stage_in_full(source, Snapshot.latest(spark, store).cleared())
     tables = Tables.in_snapshot(filled)
-    views = register_views(tables, today)
     reports = standard_reports(tables, today)
     published = filled.publish({name: Write(rows, replaces=True) for name, rows in reports.items()})
+    views = register_views(tables, today)
 
     objects = [
         *[("table", name, spark.table(name)) for name in TABLES],

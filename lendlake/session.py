@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, which makes wide projections several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Sketches per category and month fit in memory; beyond the default of 128 groups Spark would sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Iterative jobs and streams repeat more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams never drop late rows, so their state must be able to outgrow the heap.

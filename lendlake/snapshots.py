@@ -137,11 +137,5 @@ def _manifest(spark: SparkSession, root: str, version: int) -> SharedPath:
 
 
 def _newest_version(spark: SparkSession, root: str) -> int:
-    """Versions have no gaps, so a few probes find the last without listing a long history."""
-    newest, stride = 0, 1
-    while stride:
-        if _manifest(spark, root, newest + stride).exists():
-            newest, stride = newest + stride, stride * 2
-        else:
-            stride //= 2
-    return newest
+    names = SharedPath(spark, f"{root}/_versions").children()
+    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)

@@ -61,12 +61,17 @@ def open_store(spark: SparkSession, store: str, seed: str | None = None) -> Snap
     return snapshot.publish({})
 
 
-def write_snapshot(tables: Tables, base: Snapshot) -> Snapshot:
-    """Write all six tables in full, with their last issued ids, as the version after `base`."""
+def stage_in_full(tables: Tables, base: Snapshot) -> Snapshot:
+    """Write all six tables and their last issued ids on top of `base`, without publishing them yet."""
     copied = tables.recording(tables.last_ids())
     for part in PARTS:
         copied = copied.replacing(part, tables[part])
-    return copied.publish(base)
+    return copied.stage(base)
+
+
+def write_snapshot(tables: Tables, base: Snapshot) -> Snapshot:
+    """Publish all six tables in full, with their last issued ids, as the version after `base`."""
+    return stage_in_full(tables, base).publish({})
 
 
 def profile_columns(tables: Tables) -> DataFrame:

@@ -13,7 +13,7 @@ from lendlake.operators.frames import union_all
 from lendlake.operators.ids import issue_ids
 from lendlake.reports import fines
 from lendlake.schema import DEFAULT_BUSINESS_DATE, ID, TABLES
-from lendlake.scratch import materialize, scratch_path, scratch_scope
+from lendlake.scratch import scratch_path, scratch_scope
 from lendlake.snapshots import Snapshot
 from lendlake.sources import imports, json_lines, parquet, requests
 from lendlake.sources.parquet import open_tables, parquet_path
@@ -39,8 +39,7 @@ def parse_requests(spark: SparkSession, data_dir: str, store: str | None = None)
     base = Snapshot.latest(spark, store or scratch_path(spark, "store"))
     raw = requests.read_requests(spark, parquet_path(data_dir, "requests"))
     with scratch_scope(spark):
-        parsed = materialize(requests.parse(requests.once_each(raw)))
-        landed = base.publish(requests.landing_writes(parsed, replaces=True))
+        landed = base.publish(requests.landing_writes(requests.parse_unlanded(base, raw)))
     failed = landed.read(requests.QUARANTINED_REQUESTS).select("seq", "kind", "error")
     return union_all([failed, landed.read(requests.TYPED_REQUESTS).drop("requested_at")])
 

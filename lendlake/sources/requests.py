@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from lendlake.functions.logic import any_of, first_that_holds
 from lendlake.functions.text import parse_string_object, parse_value
 from lendlake.schema import FLAG, ID, INT, MEMBERS, TEXT
-from lendlake.snapshots import Write
+from lendlake.scratch import materialize
+from lendlake.snapshots import Snapshot, Write
 from lendlake.sources.parquet import read_checked
 
 ADD_BOOK = "add_book"
@@ -157,15 +158,19 @@ def _using(key: str, kinds: Iterable[str]) -> list[str]:
 
 def _typed(text: Column, key: BodyKey) -> Column:
     filled = text if key.default is None else F.coalesce(text, F.lit(key.default))
-    # Clients send "1" for true; every other text, "true" included, has always meant false.
+    # Clients send "1" for true; every other text, "true" included, means false.
     return filled == "1" if key.type == FLAG else parse_value(filled, key.type)
 
 
-def landing_writes(parsed: DataFrame, replaces: bool = False) -> dict[str, Write]:
+def parse_unlanded(base: Snapshot, raw: DataFrame) -> DataFrame:
+    """The raw requests that have not landed in a store yet, parsed and once each."""
+    return materialize(parse(once_each(base.unseen(raw, "seq", TYPED_REQUESTS, QUARANTINED_REQUESTS))))
+
+
+def landing_writes(parsed: DataFrame) -> dict[str, Write]:
     """File well-formed requests by kind, and set the others aside with their raw body and error."""
     sound = F.col("error").isNull()
-    failed = parsed.where(~sound).select(*REQUESTS.names, "error")
     return {
-        TYPED_REQUESTS: Write(parsed.where(sound).drop("error", "body"), replaces, section=F.col("kind")),
-        QUARANTINED_REQUESTS: Write(failed, replaces),
+        TYPED_REQUESTS: Write(parsed.where(sound).drop("error", "body"), section=F.col("kind")),
+        QUARANTINED_REQUESTS: Write(parsed.where(~sound).select(*REQUESTS.names, "error")),
     }

@@ -44,6 +44,8 @@ def test_the_second_of_two_writers_fails_and_the_newest_version_is_found(spark,
     for version in range(1, 12):
         stale, snapshot = snapshot, snapshot.publish({}, step=version)
         assert Snapshot.latest(spark, str(tmp_path)).marks == {"step": version}
+    min((tmp_path / "_versions").glob("*.json")).unlink()
+    assert Snapshot.latest(spark, str(tmp_path)).version == 11
     with pytest.raises(FileExistsError):
         stale.publish({"numbers": Write(spark.range(1))})
     assert "numbers" not in Snapshot.latest(spark, str(tmp_path))
