@@ -83,6 +83,11 @@ def overdue_report(spark: SparkSession, data_dir: str, today: date = DEFAULT_BUS
     return loans.overdue_report(open_tables(spark, data_dir), today)
 
 
+def overdue_notice_pages(spark: SparkSession, data_dir: str, today: date = DEFAULT_BUSINESS_DATE) -> DataFrame:
+    """Reminders in pages of at most twenty past-due books, which stay small even for a school's account."""
+    return loans.overdue_notice_pages(open_tables(spark, data_dir), today)
+
+
 def borrowing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full loan history, newest first."""
     return loans.borrowing_history(open_tables(spark, data_dir))

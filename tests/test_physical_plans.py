@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake import open_tables
 from lendlake.operators.lookups import join_summary
+from lendlake.operators.running import SLICE
 from lendlake.registry import QUERIES
 from lendlake.reports import loans
 from lendlake.snapshots import Snapshot
@@ -29,10 +30,12 @@ def plan_of(rows, run=False):
 
 
 @pytest.mark.parametrize("name", LAZY)
-def test_reports_and_audits_use_only_equi_joins_and_force_no_broadcast(spark, odd_dir, configure, name):
+def test_reports_and_audits_use_only_equi_joins_and_broadcast_no_table(spark, odd_dir, configure, name):
     configure(AS_IF_LARGE)
     plan = plan_of(QUERIES[name](spark, odd_dir))
-    assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Broadcast", "Python"))
+    assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Python"))
+    # The carries of a running aggregate, one row per slice, are all that may be broadcast regardless of size.
+    assert all(SLICE in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_dir, configure):

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lendlake import Tables, open_tables
@@ -17,7 +18,7 @@ from lendlake.scratch import materialize, scratch_scope, shared_root
 from lendlake.snapshots import Snapshot, Write
 from lendlake.sources.parquet import compare_tables, open_store, write_snapshot
 from lendlake.tables import CLOSED_LOANS, OPEN_LOANS
-from tests.support import TODAY, tuples
+from tests.support import TODAY, sql_differences, tuples
 
 
 def differing_rows(original, copy):
@@ -105,6 +106,20 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     assert not path.exists()
 
 
+def test_a_job_needs_nothing_that_its_executors_held(spark, odd_dir, monkeypatch):
+    write = DataFrameWriter.parquet
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def write_and_lose_executors(self, path):
+        write(self, path)
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        for cached in spark._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose_executors)
+    assert sql_differences(plans.member_versions(spark, odd_dir), "member_versions", odd_dir) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
