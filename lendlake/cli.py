@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.changes import loading
 from lendlake.changes.handlers import BATCH_JOBS
 from lendlake.changes.replay import replay
-from lendlake.plans import batches, daily
+from lendlake.plans import batches, daily, upkeep
 from lendlake.plans.install import install
 from lendlake.registry import QUERIES
 from lendlake.reports.catalog import search_books
 from lendlake.session import build_session
+from lendlake.snapshots import Snapshot
 from lendlake.sources.database import Connection, extract_table
 from lendlake.sources.imports import read_import_rows
 from lendlake.sources.json_lines import write_json_lines
@@ -135,6 +136,12 @@ def _stream(
     query.awaitTermination()
 
 
+def _tidy(spark: SparkSession, store: str) -> None:
+    """Merge a store's small appends, and list the folders that its newest version no longer needs."""
+    for folder in upkeep.unused_folders(upkeep.compact(Snapshot.latest(spark, store))):
+        print(folder)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -143,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendlake", description="Spark jobs for lending data.")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
-    for command in (_run, _search, _extract, _install, _apply, _replay, _load, _close, _stream):
+    for command in (_run, _search, _extract, _install, _apply, _replay, _load, _close, _stream, _tidy):
         arguments = commands.add_parser(command.__name__.lstrip("_"), help=_summary(command).replace("%", "%%"))
         arguments.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:

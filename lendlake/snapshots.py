@@ -61,6 +61,10 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.datasets
 
+    def labels(self, name: str) -> list[str]:
+        """The section of each of a dataset's folders; the empty text for a folder without one."""
+        return [label for label, _ in self.datasets[name]["folders"]]
+
     def folders(self, name: str, only: Callable[[str], bool] | None = None) -> list[str]:
         """The Parquet folders of a dataset, or of the sections whose label passes `only`."""
         paths = [path for label, path in self.datasets[name]["folders"] if only is None or only(label)]
@@ -92,10 +96,10 @@ class Snapshot:
     def branching_from(self, other: Self) -> Self:
         """Take all of another store's data and marks in, without copying them."""
         base = replace(other, root=SharedPath(self.spark, other.root).absolute())
-        datasets = {}
-        for name, dataset in other.datasets.items():
-            labels = [label for label, _ in dataset["folders"]]
-            datasets[name] = {**dataset, "folders": list(zip(labels, base.folders(name)))}
+        datasets = {
+            name: {**dataset, "folders": list(zip(base.labels(name), base.folders(name)))}
+            for name, dataset in base.datasets.items()
+        }
         return replace(self, datasets={**self.datasets, **datasets}, marks={**self.marks, **other.marks})
 
     def cleared(self) -> Self:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lendlake import Tables, open_tables
-from lendlake.plans import batches, daily
+from lendlake.plans import batches, daily, upkeep
 from lendlake.plans import queries as plans
 from lendlake.plans.install import install
 from lendlake.quality.queries import check_domains
@@ -94,6 +94,20 @@ def test_a_store_can_be_audited_without_a_feed(spark, odd_dir, tmp_path):
     assert sorted(tuples(check_domains(spark, str(tmp_path)))) == sorted(stored_faults) != []
 
 
+def test_compacting_keeps_the_rows_and_frees_the_merged_folders(spark, tmp_path):
+    snapshot = Snapshot.latest(spark, str(tmp_path))
+    for number, label in enumerate("aaab"):
+        rows = spark.range(number, number + 1)
+        snapshot = snapshot.publish({"plain": Write(rows), "filed": Write(rows, section=F.lit(label))})
+    assert upkeep.unused_folders(snapshot) == []
+
+    compacted = upkeep.compact(snapshot, most_folders=2)
+    assert (compacted.labels("plain"), compacted.labels("filed")) == ([""], ["b", "a"])
+    assert all(sorted(tuples(compacted.read(name))) == [(0,), (1,), (2,), (3,)] for name in ("plain", "filed"))
+    merged = snapshot.folders("plain") + [str(Path(folder).parent) for folder in snapshot.folders("filed")[:3]]
+    assert sorted(upkeep.unused_folders(compacted)) == sorted(merged)
+
+
 def test_a_store_without_tables_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no tables"):
         open_store(spark, str(tmp_path))
