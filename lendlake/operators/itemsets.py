@@ -7,10 +7,11 @@ group into one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.cooccurrence import promising_pairs
 from lendlake.operators.frames import union_all
 from lendlake.operators.giants import split_off_giants
 from lendlake.operators.lookups import join_summary
-from lendlake.scratch import materialize_counted
+from lendlake.scratch import materialize, materialize_counted
 
 GIANT_SIZE = 200
 MOST_GIANTS = 30
@@ -24,24 +25,28 @@ def frequent_sets(memberships: DataFrame, min_support: int, giant_size: int = GI
     giants than `min_support` are split off, so every frequent set still occurs in an ordinary group.
     """
     split = split_off_giants(memberships, min_support, giant_size, min(min_support - 1, MOST_GIANTS))
-    # Rare items go first, so that a hot item ends sets and never heads a large family of them.
-    occurrences = split.ordinary.select(
-        "group", F.array().cast("array<long>").alias("head"), "item", F.col("support").alias("item_support"), "mask"
+    # The rarer item of a pair goes first, so that a hot item never heads a large family of sets.
+    candidates = promising_pairs(split.ordinary, min_support).select(
+        "group", F.array("item").alias("head"), F.col("partner").alias("item"), "mask"
     )
-    levels, found = [], True
+    candidates, levels, found = materialize(candidates), [], True
     while found:
-        siblings = occurrences.select("group", "head", "item", "item_support", "mask")
-        longer = (
-            siblings.toDF("group", "head", "rarer", "rarer_support", "rarer_mask")
-            .join(siblings, ["group", "head"])
-            .where(F.struct("rarer_support", "rarer") < F.struct("item_support", "item"))
-            .withColumn("head", F.array_append("head", F.col("rarer")))
-            .withColumn("mask", F.col("mask").bitwiseAND(F.col("rarer_mask")))
-            .select(siblings.columns)
-        )
-        supports = longer.groupBy("head", "item").agg((F.count("*") + F.bit_count(F.max("mask"))).alias("support"))
+        supports = candidates.groupBy("head", "item").agg((F.count("*") + F.bit_count(F.max("mask"))).alias("support"))
         frequent = supports.where(F.col("support") >= min_support)
-        occurrences, found = materialize_counted(join_summary(longer, frequent, ["head", "item"], "inner"))
+        occurrences, found = materialize_counted(join_summary(candidates, frequent, ["head", "item"], "inner"))
         levels.append(occurrences)
+        candidates = _one_item_longer(occurrences)
     items = F.sort_array(F.array_append("head", F.col("item")))
     return union_all(levels).select(items.alias("items"), "support").distinct()
+
+
+def _one_item_longer(occurrences: DataFrame) -> DataFrame:
+    siblings = occurrences.select("group", "head", "item", "mask")
+    return (
+        siblings.toDF("group", "head", "smaller", "smaller_mask")
+        .join(siblings, ["group", "head"])
+        .where(F.col("smaller") < F.col("item"))
+        .withColumn("head", F.array_append("head", F.col("smaller")))
+        .withColumn("mask", F.col("mask").bitwiseAND(F.col("smaller_mask")))
+        .select(siblings.columns)
+    )

@@ -57,8 +57,11 @@ class Tables:
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> Self:
-        """Tables over DataFrames from anywhere; those left out are empty."""
-        given = {name: rows.select(table_named(name).columns) for name, rows in frames.items()}
+        """Tables over DataFrames from anywhere, in the declared types; those left out are empty."""
+        given = {
+            name: rows.select(*[F.col(column.name).cast(column.type) for column in table_named(name).all_fields])
+            for name, rows in frames.items()
+        }
         return cls.reading(
             spark, lambda name: given[name] if name in given else empty_frame(spark, table_named(name).struct)
         )
