@@ -12,7 +12,7 @@ from lendlake.snapshots import Snapshot
 from lendlake.sources.parquet import write_snapshot
 from tests.support import TODAY, sample_dir
 
-LAZY = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("reports", "quality")]
+READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("reports", "quality")]
 
 # Spark's size thresholds, scaled down until the test data counts as large.
 AS_IF_LARGE = {
@@ -29,7 +29,7 @@ def plan_of(rows, run=False):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", LAZY)
+@pytest.mark.parametrize("name", READ_ONLY)
 def test_reports_and_audits_use_only_equi_joins_and_broadcast_no_table(spark, odd_dir, configure, name):
     configure(AS_IF_LARGE)
     plan = plan_of(QUERIES[name](spark, odd_dir))
