@@ -4,7 +4,7 @@ Each check takes `waiting`, import rows as typed by `lendlake.sources.imports.ty
 names its row by `origin` ("stored" or "import"), `table_name` and `row_id` (own id or row_no).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from lendlake.functions.text import used_width
 from lendlake.operators.frames import union_all
 from lendlake.schema import INT, TABLES, Table
 from lendlake.scratch import materialize
+from lendlake.sources.imports import targets
 from lendlake.tables import Tables
 
 ROW = ("origin", "table_name", "row_id")
@@ -23,9 +24,10 @@ def _stored(tables: Tables, table: Table) -> DataFrame:
     return tables[table.name].withColumns(dict(zip(ROW, (F.lit("stored"), F.lit(table.name), F.col(table.id)))))
 
 
-def _readable(waiting: DataFrame) -> DataFrame:
-    named = waiting.withColumnsRenamed({"target_table": "table_name", "row_no": "row_id"})
-    return named.where("readable").withColumn("origin", F.lit("import"))
+def _readable(waiting: DataFrame, examined: Iterable[Table]) -> DataFrame:
+    """The filter on the target reaches the scan, so payloads for other tables are never parsed."""
+    rows = waiting.where(targets(*[table.name for table in examined]) & F.col("readable"))
+    return rows.withColumns(dict(zip(ROW, (F.lit("import"), F.col("target_table"), F.col("row_no")))))
 
 
 def _examine(tables: Tables, waiting: DataFrame, findings: Callable[[Table], list[Column]]) -> DataFrame:
@@ -35,7 +37,8 @@ def _examine(tables: Tables, waiting: DataFrame, findings: Callable[[Table], lis
     """
     possible = {table: F.array(*found) for table in TABLES.values() if (found := findings(table))}
     by_table = F.coalesce(*[F.when(F.col("table_name") == table.name, found) for table, found in possible.items()])
-    passes = [*[(_stored(tables, table), found) for table, found in possible.items()], (_readable(waiting), by_table)]
+    passes = [(_stored(tables, table), found) for table, found in possible.items()]
+    passes.append((_readable(waiting, possible), by_table))
     exploded = union_all(rows.select(*ROW, F.explode(found).alias("finding")) for rows, found in passes)
     return exploded.where(F.col("finding").isNotNull()).select(*ROW, "finding.*")
 
@@ -112,7 +115,7 @@ def check_foreign_keys(tables: Tables, waiting: DataFrame) -> DataFrame:
     """References without a stored parent. Waiting rows are never parents."""
     children = [table for table in TABLES.values() if table.references]
     references = [field.name for table in children for field in table.references]
-    imports = materialize(_readable(waiting).select(*ROW, *references).dropna("all", subset=references))
+    imports = materialize(_readable(waiting, children).select(*ROW, *references))
     return union_all(
         broken_references(tables, table, union_all([_stored(tables, table), imports]), *ROW) for table in children
     )
