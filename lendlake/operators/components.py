@@ -1,62 +1,46 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.lookups import join_summary
 from lendlake.scratch import materialize, materialize_counted
 
-EDGES_PER_TASK = 200_000
+PASSES_BY_ID = 2
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For each `node` of the undirected `edges` (two id columns), a `component` id shared by all it reaches.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each `node` of the undirected `edges` (two id columns), its `component`: the smallest id that it reaches.
 
-    In each pass every node merges into the neighbour, or itself, that has the smallest hash. That
-    removes a fixed share of the nodes whatever the shape of the graph, so even a long chain needs
-    only logarithmically many passes. Once at most `edges_per_task` edges are left, one task finishes.
+    In each pass every node merges into the neighbour, or itself, that comes first, until no edge is left.
+    The first passes go by id, which collapses any star. The others go by a fresh hash, which removes a
+    fixed share of the nodes whatever the graph, so even a long chain needs only logarithmically many.
     """
     edges, merges = edges.toDF("a", "b"), []
-    for salt in count():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), _smaller_hash("a", "b", salt).alias("target"))
-        merge = materialize(ends.groupBy("node").agg(F.min_by("target", _hash("target", salt)).alias("component")))
+    for number in count():
+        first = F.when(_priority("a", number) < _priority("b", number), F.col("a")).otherwise(F.col("b"))
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("target"))
+        merge = materialize(ends.groupBy("node").agg(F.min_by("target", _priority("target", number)).alias("root")))
         merges.append(merge)
         for end in ("a", "b"):
             edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         remaining = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
         edges, edge_count = materialize_counted(remaining.toDF("a", "b").distinct())
-        if edge_count <= edges_per_task:
+        if not edge_count:
             break
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node long, component long")
-    for merge in reversed(merges):
-        resolved = merge.join(labels.toDF("component", "final"), "component", "left")
-        labels = resolved.select("node", F.coalesce("final", "component").alias("component"))
-    return materialize(labels)
+    roots = merges[-1]
+    for merge in reversed(merges[:-1]):
+        resolved = merge.join(roots.toDF("root", "final"), "root", "left")
+        roots = resolved.select("node", F.coalesce("final", "root").alias("root"))
+    if len(merges) <= PASSES_BY_ID:
+        return roots.toDF("node", "component")
+    roots = materialize(roots)
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
+    return join_summary(roots, smallest, ["root"], "inner").drop("root")
 
 
-def _hash(node: str, salt: int) -> Column:
-    return F.xxhash64(F.lit(salt), node)
-
-
-def _smaller_hash(a: str, b: str, salt: int) -> Column:
-    return F.when(_hash(a, salt) < _hash(b, salt), F.col(a)).otherwise(F.col(b))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    nodes = list(parent)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
+def _priority(node: str, pass_number: int) -> Column:
+    return F.col(node) if pass_number < PASSES_BY_ID else F.xxhash64(F.lit(pass_number), node)

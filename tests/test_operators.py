@@ -100,12 +100,11 @@ def test_claims_are_settled_in_order_even_along_a_chain(spark, rng, claims_per_t
     assert sorted(tuples(losing_claimants(claims, claims_per_task))) == expected
 
 
-@pytest.mark.parametrize("edges_per_task", [1000, 40])
-def test_components_span_long_chains_and_large_stars(spark, rng, edges_per_task):
+def test_components_span_long_chains_and_large_stars(spark, rng):
     edges = [(n, n + 1) for n in range(200)] + [(300, n) for n in range(301, 450)] + [(999, 999), (5, 4)]
     edges += [(rng.randrange(500, 600), rng.randrange(500, 600)) for _ in range(50)]
     groups = defaultdict(set)
-    for node, row in keyed(connected_components(frame(spark, "a long, b long", edges), edges_per_task), "node").items():
+    for node, row in keyed(connected_components(frame(spark, "a long, b long", edges)), "node").items():
         groups[row["component"]].add(node)
     assert set(map(frozenset, groups.values())) == brute_force.components(edges)
     assert all(component in nodes for component, nodes in groups.items())
