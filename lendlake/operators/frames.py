@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BROADCAST_IDS = 1_000_000
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimiser knows to be empty."""
@@ -37,6 +39,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
+def broadcast_if_small(ids: DataFrame, count: int) -> DataFrame:
+    """Ask for a frame of `count` ids to be broadcast if they are few enough; otherwise its join shuffles."""
+    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

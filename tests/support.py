@@ -33,10 +33,12 @@ Dataset = dict[str, list[dict]]
 
 
 def sample_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def _arrow_table(schema: StructType, rows: Iterable[tuple | dict]) -> pa.Table:
+def arrow_table(schema: StructType, rows: Iterable[tuple | dict]) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
@@ -44,12 +46,12 @@ def _arrow_table(schema: StructType, rows: Iterable[tuple | dict]) -> pa.Table:
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
     """A DataFrame for a DDL schema, or for the name of a table or feed."""
     struct = SCHEMAS.get(schema) or StructType.fromDDL(schema)
-    return spark.createDataFrame(_arrow_table(struct, rows), struct)
+    return spark.createDataFrame(arrow_table(struct, rows), struct)
 
 
 def write_file(path: Path, name: str, rows: Iterable[tuple | dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(SCHEMAS[name], rows), path)
+    pq.write_table(arrow_table(SCHEMAS[name], rows), path)
 
 
 def write_dataset(folder: Path, dataset: Mapping[str, Iterable[tuple | dict]]) -> str:
