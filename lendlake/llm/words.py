@@ -59,12 +59,11 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(lower_ascii(data), starts, lengths), word_offsets
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(words: np.ndarray, word_offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct hashes of each text's runs of `width` words, and their offsets.
 
     A text with fewer words has them all as its one shingle, and a text without words has none.
     """
-    words, word_offsets = hash_words(texts)
     counts = np.diff(word_offsets)
     sizes = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
     firsts, available = ranges(word_offsets[:-1], sizes), np.repeat(counts, sizes)
