@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_bound_columns(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add columns that are computed once per row. The optimiser does not inline what a generator makes."""
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
+
+
 def share(part: Column, whole: Column) -> Column:
     """The ratio of two counts; 0 if both are 0."""
     return part / F.greatest(whole, F.lit(1))
