@@ -11,9 +11,12 @@ from lendlake.llm.batches import MEGABYTE
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<double>",
 }
 
+# The vocabulary in which sequences are packed, and the id that ends each document there.
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+
 # Below this many bytes a core, a table has too few row groups to keep the cores busy.
 SPREAD_BELOW = 4 * MEGABYTE
 

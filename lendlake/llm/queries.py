@@ -1,14 +1,61 @@
 """Each corpus operator applied to a whole table with its production settings, reported in compact columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import byte_bpe
-from lendlake.llm.corpus import read_documents, vocabulary_file
+from lendlake.llm import byte_bpe, language_model, packing, quality_classifier, secrets, top_k
+from lendlake.llm.corpus import END_ID, PACKING_TOKENIZER, read_documents, read_table, vocabulary_file
+from lendlake.llm.near_duplicates import Similarity, find_near_duplicates
 from lendlake.llm.quality_rules import BASE_RULES, apply_rules
+from lendlake.llm.repeated_spans import remove_repeats
+from lendlake.llm.secret_examples import starter_findings
 from lendlake.llm.token_counts import count_tokens, read_scored_pieces
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact 20 best matches of every twentieth embedding among all others, with components in 64ths."""
+    embeddings = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", top_k.to_integers(F.col("embedding"), 64).alias("vector"))
+    return top_k.search(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where sets of three-word shingles are 85% alike."""
+    return find_near_duplicates(read_documents(spark, sf_dir), Similarity(3, Fraction(85, 100)))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of the corpus, from which a seventh is held out."""
+    docs = read_documents(spark, sf_dir).withColumn("held_out", _is_held_out(folds=7))
+    model = language_model.train(docs.where(~F.col("held_out")))
+    return model.score(docs, carry=["doc_id", "held_out"]).select(
+        *["doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens")],
+        *["base_score", "score", "perplexity"],
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur again, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's learned quality score and verdict. The labels of a quarter of them are held out."""
+    docs = read_documents(spark, sf_dir)
+    model = quality_classifier.train(docs, read_table(spark, sf_dir, "labels").where(~_is_held_out(folds=4)))
+    predicted = (F.col("score") >= quality_classifier.THRESHOLD).cast("int")
+    scored = quality_classifier.score(docs, model)
+    return scored.select("doc_id", _is_held_out(folds=4).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's verdict under the quality rules. `base_failed` marks those too short or too repetitive."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.measure for rule in BASE_RULES]))
@@ -34,3 +81,22 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     }
     decoded = byte_bpe.decode(encoded.withColumns(digests), ranks, carry=["doc_id", *digests])
     return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among sequences of 4096 tokens, with a checksum of its ids."""
+    tokenizer = vocabulary_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.split_into_pieces(read_documents(spark, sf_dir), tokenizer, END_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's candidates, the places of those that the forest takes for secrets, and its redacted text."""
+    scanned = secrets.scan(read_documents(spark, sf_dir), secrets.train(starter_findings(spark)), path="source")
+    count, places = F.size("secrets").cast("long"), F.to_json("secrets")
+    return scanned.select("doc_id", "n_candidates", count.alias("n_secrets"), places.alias("secrets"), "redacted")
+
+
+def _is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of `folds` folds that models do not learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2

@@ -4,11 +4,14 @@ import random
 import re
 import string
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tests.support import frame, sample_dir
+from lendlake.llm.corpus import SCHEMAS
+from tests.support import arrow_table, frame, sample_dir
 
 DOCUMENTS = "doc_id long, text string"
 _LOWERED = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -54,3 +57,10 @@ def sample_texts(scale: str = "sf0.001") -> dict[int, str]:
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts with ids from 0, in several partitions."""
     return frame(spark, DOCUMENTS, list(enumerate(texts))).repartition(3)
+
+
+def write_corpus(folder: Path, **tables: Iterable[tuple | dict]) -> str:
+    """Write the corpus tables; those that are not given are empty."""
+    for name, schema in {**SCHEMAS, "embeddings": "vec_id long, embedding array<float>"}.items():
+        pq.write_table(arrow_table(StructType.fromDDL(schema), tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
