@@ -54,7 +54,8 @@ def fit(features: np.ndarray, labels: np.ndarray, pairs: int = PAIRS) -> Additiv
         shape = [len(edges[feature]) + 1 for feature in term]
         cells, predicted = np.ravel_multi_index([bins[feature] for feature in term], shape), _sigmoid(log_odds)
         slopes = (labels - predicted, predicted * (1 - predicted))
-        return _grow(np.stack([np.bincount(cells, slope, np.prod(shape)).reshape(shape) for slope in slopes]), TREE_DEPTH)
+        histogram = np.stack([np.bincount(cells, slope, np.prod(shape)).reshape(shape) for slope in slopes])
+        return _grow(histogram, TREE_DEPTH)
 
     def boost(terms: Iterable[Term], rounds: int) -> None:
         for term in list(terms) * rounds:

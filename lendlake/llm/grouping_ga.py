@@ -56,7 +56,8 @@ class Island:
         mutation, a few of these wasteful bins are dissolved too.
         """
         waste = self._capacity - self._loads(receiver) + 1e-9
-        wasteful = self._random.choice(len(waste), self._random.integers(MOST_DISSOLVED_BINS) + 1, p=waste / waste.sum())
+        dissolved_count = self._random.integers(MOST_DISSOLVED_BINS) + 1
+        wasteful = self._random.choice(len(waste), dissolved_count, p=waste / waste.sum())
         offered = np.unique(donor[np.isin(receiver, wasteful)])
         fullest_first = offered[np.argsort(-self._loads(donor)[offered], kind="stable")]
         is_injected = np.isin(donor, fullest_first[: self._random.integers(MOST_INJECTED_BINS) + 1])

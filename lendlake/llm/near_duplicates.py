@@ -161,7 +161,8 @@ def _tiles_across_blocks(members: DataFrame) -> DataFrame:
     block = F.when(is_main, others + _hashed_block("main_blocks")).otherwise(_hashed_block("other_blocks"))
     partners = F.sequence(F.lit(0).cast("long"), F.when(is_main, others).otherwise(others + F.col("main_blocks")) - 1)
     placed = members.withColumn("block", block).withColumn("partner", F.explode(partners))
-    return placed.withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
+    sides = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
+    return placed.withColumns(sides)
 
 
 def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,8 +184,9 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             yield pa.record_batch({"node": before[before != after], "component": after[before != after]})
 
     with_texts = tiles.select(*_TILE, "block", "doc_id", "component").join(texts.select("doc_id", "text"), "doc_id")
-    dealt = with_texts.repartition(task_count(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
-    return map_batches(dealt, compare_tiles, "node long, component long")
+    dealt = with_texts.repartition(task_count(tiles.sparkSession), *_TILE)
+    ordered = dealt.sortWithinPartitions(*_TILE, "block", "doc_id")
+    return map_batches(ordered, compare_tiles, "node long, component long")
 
 
 class _Sets:

@@ -32,6 +32,7 @@ EPOCHS = 3
 WORDS_AT_ONCE = 1024
 
 _ISLAND = "pool long, island int, items array<long>, lengths array<long>, population array<binary>"
+_PLACE = "item long, sequence_id long, offset long"
 _PROBE = "Each  word,\tand its\nmarks. It's 42!"
 
 
@@ -54,15 +55,18 @@ def split_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacit
             rows, numbers = owners(piece_counts), ranges(0, piece_counts)
             lengths = np.minimum(totals[rows] - numbers * capacity, capacity)
             token_ids = binary_array(np.insert(ids, offsets[1:], end_id), offsets_of(lengths))
-            places = {"doc_id": batch["doc_id"].take(rows), "piece": numbers.astype(np.int32), "start": numbers * capacity}
-            yield pa.record_batch({**places, "length": lengths, "token_ids": token_ids})
+            places = {"piece": numbers.astype(np.int32), "start": numbers * capacity, "length": lengths}
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **places, "token_ids": token_ids})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     return map_batches(texts, run, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
 def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, keys: Sequence[str] = ("doc_id", "piece"), pool_pieces: int = POOL_PIECES
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    keys: Sequence[str] = ("doc_id", "piece"),
+    pool_pieces: int = POOL_PIECES,
 ) -> DataFrame:
     """Add to each row, whose `length` must be 1 to `capacity`, its `sequence_id` and its gapless `offset` there.
 
@@ -92,7 +96,7 @@ def pack(
     )
     for epoch in range(EPOCHS):
         islands = _next_epoch(islands, capacity, epoch)
-    places = islands.groupBy("pool").applyInArrow(lambda rows: _place(rows, capacity), "item long, sequence_id long, offset long")
+    places = islands.groupBy("pool").applyInArrow(lambda rows: _place(rows, capacity), _PLACE)
     return stored.join(places, "item").select("row.*", "sequence_id", "offset")
 
 
@@ -125,7 +129,8 @@ def _run_epoch(rows: pa.Table, capacity: int, epoch: int) -> pa.Table:
     """Evolve an island with its immigrant. Gives its own row again, and a row for its elite on the next island."""
     pool, island = rows["pool"][0].as_py(), rows["island"][0].as_py()
     lengths = _flat(rows, "lengths").to_numpy()
-    population = [packing.tobytes() for packing in Island(lengths, capacity, (pool, island, epoch)).evolve(_population(rows))]
+    evolved = Island(lengths, capacity, seed=(pool, island, epoch)).evolve(_population(rows))
+    population = [packing.tobytes() for packing in evolved]
     only_at_home = np.array([0, len(lengths), len(lengths)])
     return pa.table(
         {

@@ -72,7 +72,11 @@ def score(docs: DataFrame, model: AdditiveModel, carry: Sequence[str] = ("doc_id
     Only the text counts, so equal texts score alike. A null text scores as an empty one, whose features
     are all 0. Nothing is shuffled.
     """
-    return derive(docs, "text", lambda texts: {"score": model.probabilities(text_features(texts))}, "score double", carry)
+
+    def run(texts: pa.Array) -> dict[str, np.ndarray]:
+        return {"score": model.probabilities(text_features(texts))}
+
+    return derive(docs, "text", run, "score double", carry)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

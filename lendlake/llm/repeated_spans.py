@@ -88,7 +88,8 @@ def remove_repeats(
         (F.sum(F.col("windows") + min_length - 1) > crowded_bytes).alias("is_crowded"),
     )
     shared = join_summary(marks, anchors.where(F.col("total") > 1).drop("total"), ["anchor"], "inner")
-    lists = shared.groupBy(*_ROW).agg(F.collect_set(F.struct("first", "windows", "anchor", "is_crowded")).alias("pieces"))
+    piece = F.struct("first", "windows", "anchor", "is_crowded")
+    lists = shared.groupBy(*_ROW).agg(F.collect_set(piece).alias("pieces"))
     suspects, found = materialize_measured(lists, is_crowded=F.bool_or(F.array_contains("pieces.is_crowded", True)))
 
     # Each use of this join reads all of its columns, so that they share one shuffle of the texts.
@@ -140,7 +141,8 @@ def _cut(strings: pa.Array, length: int, anchor_length: int, hashes: PrefixHashe
         candidates = hashes.load(data[begin : begin + WINDOWS_PER_BLOCK + length - 1]).of_windows(anchor_length)
         places = _leftmost_minima(candidates, length - anchor_length + 1)
         moves = run_starts(places)
-        edges = np.concatenate([moves[run_starts(candidates[places[moves]])], offsets - begin, offsets - begin - length + 1])
+        anchor_changes = moves[run_starts(candidates[places[moves]])]
+        edges = np.concatenate([anchor_changes, offsets - begin, offsets - begin - length + 1])
         edges = np.unique(edges[(edges >= 0) & (edges < len(places))])
         parts = -(-np.diff(edges, append=len(places)) // WINDOWS_PER_PIECE)
         first = np.repeat(edges, parts) + WINDOWS_PER_PIECE * ranges(0, parts)
@@ -200,7 +202,8 @@ def _recut(batches: Batches, length: int, anchor_length: int) -> Batches:
         for cuts in _cut(batch["data"], length, anchor_length, hashes):
             data = _substrings(batch["data"], cuts.rows, cuts.first, cuts.windows + length - 1)
             places = _places(batch, cuts.rows, batch["first"].to_numpy()[cuts.rows] + cuts.first)
-            yield pa.record_batch({**places, "anchor": cuts.anchors, "copies": batch["copies"].take(cuts.rows), "data": data})
+            contents = {"anchor": cuts.anchors, "copies": batch["copies"].take(cuts.rows), "data": data}
+            yield pa.record_batch({**places, **contents})
 
 
 def _find_lone(batches: Batches, length: int) -> Batches:

@@ -6,6 +6,7 @@ Every value is random and made up; none has ever been a working credential.
 import random
 import string
 from collections.abc import Callable
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ class _Maker(random.Random):
             lambda: self.assigned(self.text(_ALPHANUMERIC, 10, 40), SECRET_NAMES),
             lambda: self.assigned(self.choice([self.uuid(), self.text(_ALPHANUMERIC + "!#$%*?", 8, 24)]), SECRET_NAMES),
             lambda: {**self.assigned(self.password(), SECRET_NAMES), "path": self.choice(_PLAIN_PATHS + _CONFIG_PATHS)},
-            lambda: self.in_address(self.choice([self.password(), self.hexadecimal(), self.text(_ALPHANUMERIC, 8, 24)])),
+            lambda: self.in_address(self.one_of(self.password(), self.hexadecimal(), self.text(_ALPHANUMERIC, 8, 24))),
         ]
 
     def look_alikes(self) -> list[Callable[[], dict[str, str]]]:
@@ -55,12 +56,15 @@ class _Maker(random.Random):
             lambda: self.assigned(self.choice(_PLACEHOLDERS), SECRET_NAMES),
             lambda: {**self.assigned(self.password(), SECRET_NAMES), "path": self.choice(_EXAMPLE_PATHS)},
             lambda: self.harmless(self.choice([self.hexadecimal(), self.uuid()])),
-            lambda: self.harmless(self.choice([self.text(string.digits, 6, 20), self.text(string.digits + "-.", 8, 20)])),
+            lambda: self.harmless(self.one_of(self.text(string.digits, 6, 20), self.text(string.digits + "-.", 8, 20))),
             lambda: self.harmless(self.choice([self.password(), f"{self.identifier()}-{self.randrange(3000)}"])),
             lambda: self.assigned(self.text(_ALPHANUMERIC + self.choice(["", "+/"]), 8, 64), HARMLESS_NAMES),
             lambda: self.anywhere(self.location()),
         ]
 
+    def one_of(self, *options: Any) -> Any:
+        return self.choice(options)
+
     def text(self, alphabet: str, shortest: int, longest: int = 0) -> str:
         return "".join(self.choices(alphabet, k=self.randint(shortest, max(shortest, longest))))
 
@@ -105,7 +109,7 @@ class _Maker(random.Random):
         return {"before": f"{self.prose()} {name}{sign}{quote}", "value": value, "after": f"{quote} {self.prose()}"}
 
     def harmless(self, value: str) -> dict[str, str]:
-        return self.choice([self.in_prose(value), self.assigned(value, HARMLESS_NAMES), self.assigned(value, [self.word()])])
+        return self.anywhere(value, HARMLESS_NAMES)
 
-    def anywhere(self, value: str) -> dict[str, str]:
-        return self.choice([self.in_prose(value), self.assigned(value, SECRET_NAMES), self.assigned(value, [self.word()])])
+    def anywhere(self, value: str, names: list[str] = SECRET_NAMES) -> dict[str, str]:
+        return self.one_of(self.in_prose(value), self.assigned(value, names), self.assigned(value, [self.word()]))

@@ -36,16 +36,17 @@ text time true type update user value view with word write your
 """.split()
 
 # How the keys of well-known services begin.
-_PROVIDER_PREFIX = r"^(?:A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|npm_|hf_|-----BEGIN)"
+_PROVIDER_PREFIX = r"^(A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|npm_|hf_|-----BEGIN)"
 _EXAMPLE_PATH = r"(?i)(?<![a-z])(?:tests?|docs?|examples?|samples?|fixtures?|mocks?)(?![a-z])"
 _CONFIG_PATH = r"(?i)\.env|config|settings|deploy|credentials"
 _VALUE_END = r"\s\x22'`:;,=<>(){}\[\]\\"
+_VALUE_PART = rf"[^{_VALUE_END}@&]++|@(?![\w-]++[.:/])|&(?!\w++=)"
 CANDIDATE = "|".join(
     [
         # A private key block.
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         # A value after "=" or ":", up to a host name or the next parameter of an address.
-        rf"(?<=[=: \x22'])(?<=[=:] ?[\x22']?)(?=[^{_VALUE_END}]{{6}})(?:[^{_VALUE_END}@&]++|@(?![\w-]++[.:/])|&(?!\w++=))++=*+",
+        rf"(?<=[=: \x22'])(?<=[=:] ?[\x22']?)(?=[^{_VALUE_END}]{{6}})(?:{_VALUE_PART})++=*+",
         # A long token anywhere, unless it is an ordinary word.
         r"(?<![\w+/-])(?=[\w+/-]{16})(?!.[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{10,}+)*+(?:={1,2}+(?![\w\x22']))?",
     ]
@@ -73,10 +74,11 @@ def train(findings: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Forest:
     """
     inputs = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
     sample = findings.dropna(subset=["value", "is_secret"]).orderBy(F.xxhash64(*inputs)).limit(max_rows)
-    rows = sample.select(array_to_vector(features(*inputs)), F.col("is_secret").cast("double")).toDF("features", "label")
-    rows.cache()
+    label = F.col("is_secret").cast("double").alias("label")
+    rows = sample.select(array_to_vector(features(*inputs)).alias("features"), label).cache()
+    learner = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="0.5", seed=0)
     try:
-        fitted = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="0.5", seed=0).fit(rows)
+        fitted = learner.fit(rows)
     finally:
         rows.unpersist()
     return Forest(tuple(_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in fitted.trees))
@@ -102,7 +104,8 @@ def scan(docs: DataFrame, forest: Forest, path: str | None = None, carry: Sequen
 
     rows = with_bound_columns(rows, values=F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0))
     rows = with_bound_columns(rows, gaps=F.when(F.size(values) > 0, F.split("text", CANDIDATE)))
-    rows = with_bound_columns(rows.withColumn("described", F.transform(values, describe)), scores=forest.scores("described"))
+    rows = rows.withColumn("described", F.transform(values, describe))
+    rows = with_bound_columns(rows, scores=forest.scores("described"))
 
     shown = F.zip_with(values, scores, lambda value, score: F.when(score >= THRESHOLD, REDACTION).otherwise(value))
     rejoined = F.array_join(F.zip_with(gaps, shown, lambda gap, value: F.concat_ws("", gap, value)), "")
@@ -112,14 +115,15 @@ def scan(docs: DataFrame, forest: Forest, path: str | None = None, carry: Sequen
 
 def features(value: Column, before: Column, after: Column, path: Column) -> Column:
     """What the forest knows of a candidate, as an array of numbers."""
+    preceding, following = F.right(before, F.lit(CONTEXT_CHARACTERS)), F.left(after, F.lit(CONTEXT_CHARACTERS))
 
     def count(pattern: str) -> Column:
         return F.length(value) - F.length(F.regexp_replace(value, pattern, ""))
 
     def names_it(names: list[str]) -> Column:
-        return F.right(before, F.lit(CONTEXT_CHARACTERS)).rlike(rf"(?i)(?:{'|'.join(names)})[\x22']? ?(?:[=:]|(?<=bearer ))\W*$")
+        return preceding.rlike(rf"(?i)(?:{'|'.join(names)})[\x22']? ?(?:[=:]|(?<=bearer ))\W*$")
 
-    length, following = F.length(value), F.left(after, F.lit(CONTEXT_CHARACTERS))
+    length = F.length(value)
     class_change = r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])"
     measures = [
         length,
@@ -139,7 +143,7 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         # Neighbouring words.
         names_it(SECRET_NAMES),
         names_it(HARMLESS_NAMES),
-        F.right(before, F.lit(CONTEXT_CHARACTERS)).rlike(r"://[^\s/]*:$") & following.startswith("@"),
+        preceding.rlike(r"://[^\s/]*:$") & following.startswith("@"),
         following.rlike(r"^[\x22']"),
     ]
     return F.array(*[measure.cast("double") for measure in measures])

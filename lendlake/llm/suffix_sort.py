@@ -54,7 +54,8 @@ class PrefixHashes:
 
 def exact_extension(data: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
     """The longest common extension of each pair, up to `depth`, by comparing bytes."""
-    windows, common, step = sliding_window_view(data, depth), np.empty(len(left), np.int64), COMPARED_AT_ONCE // depth + 1
+    windows, common = sliding_window_view(data, depth), np.empty(len(left), np.int64)
+    step = COMPARED_AT_ONCE // depth + 1
     for begin in range(0, len(left), step):
         part = slice(begin, begin + step)
         differs = windows[left[part]] != windows[right[part]]

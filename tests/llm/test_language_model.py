@@ -28,7 +28,9 @@ class Textbook:
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             n = Counter(counts.values())
-            estimates = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3) if n[1] * n[k] * n[4]]
+            estimates = [
+                k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3) if n[1] * n[k] * n[4]
+            ]
             self.discounts[width] = [0, *estimates] if len(estimates) == 3 and min(estimates) > 0 else [0, 0.5, 1, 1.5]
             counts = Counter(gram[1:] for gram in counts)
         self.masses = {
@@ -72,7 +74,9 @@ def test_many_shards_with_a_hot_word_and_odd_texts(spark, order):
     model = language_model.train(documents(spark, training), order, tokens_per_shard=1000)
     assert model.word_shards > 1
     texts = [*ODD_TEXTS, *hot[100:], "never SEEN before", prose(rng, 50_000)]
-    assert_measures(keyed(model.score(documents(spark, texts)), "doc_id"), Textbook(training, order), dict(enumerate(texts)))
+    assert_measures(
+        keyed(model.score(documents(spark, texts)), "doc_id"), Textbook(training, order), dict(enumerate(texts))
+    )
 
 
 def test_textbook_probabilities_add_up_to_one():
@@ -82,7 +86,9 @@ def test_textbook_probabilities_add_up_to_one():
 
 
 def test_a_stored_model_scores_repeated_rows_null_ids_and_clashing_columns(spark, tmp_path):
-    docs = frame(spark, DOCUMENTS, [(1, "a b"), (1, "a b"), (None, None)]).withColumns({"score": F.lit("x"), "word": F.lit(1)})
+    docs = frame(
+        spark, DOCUMENTS, [(1, "a b"), (1, "a b"), (None, None)]
+    ).withColumns({"score": F.lit("x"), "word": F.lit(1)})
     folder = str(tmp_path / "a model")
     language_model.train(docs, folder=folder)
     first, second, third = records(LanguageModel.open(spark, folder).score(docs, carry=["doc_id", "score"]))

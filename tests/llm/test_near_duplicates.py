@@ -21,7 +21,9 @@ def every_pair(texts, similarity):
     sets, width = {}, similarity.shingle_words
     for doc_id, text in texts.items():
         words = lowered_words(text)
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+        sets[doc_id] = {
+            tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))
+        }
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
         shared = len(sets[a] & sets[b])
@@ -61,7 +63,9 @@ def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(
         return " ".join(f"p{pair}w{number}" for number in range(shingles + 2))
 
     texts = [words(pair, size) for pair in range(200) for size in (200, 170 - pair % 2)]
-    kept = {doc_id for doc_id, *_, is_kept in tuples(find_near_duplicates(documents(spark, texts), THREE_WORDS)) if is_kept}
+    kept = {
+        doc_id for doc_id, *_, is_kept in tuples(find_near_duplicates(documents(spark, texts), THREE_WORDS)) if is_kept
+    }
     assert kept == {doc_id for doc_id in range(400) if doc_id % 4 != 1}
 
 
@@ -69,8 +73,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(5, "a b"), (5, "a b"), (7, "A B"), (None, "a b"), (None, "c"), (8, None), (9, "")]
     docs = frame(spark, DOCUMENTS, rows).withColumns({name: F.lit(0) for name in ("kept", "digest", "weight", "pivot")})
     expected = [(5, 1, 5, True), (5, 1, 5, True), (7, 1, 5, False), (None, 1, 5, False), (None, 1, None, True)]
-    assert sorted(tuples(find_near_duplicates(docs)), key=str) == sorted([*expected, (8, 0, 8, True), (9, 0, 9, True)], key=str)
-    assert sorted(tuples(drop_near_duplicates(docs)), key=str) == sorted([(*row, 0, 0, 0, 0) for row in rows if row[0] != 7], key=str)
+    assert sorted(tuples(find_near_duplicates(docs)), key=str) == sorted(
+        [*expected, (8, 0, 8, True), (9, 0, 9, True)], key=str
+    )
+    assert sorted(tuples(drop_near_duplicates(docs)), key=str) == sorted(
+        [(*row, 0, 0, 0, 0) for row in rows if row[0] != 7], key=str
+    )
 
 
 def test_query_on_the_documents(spark):

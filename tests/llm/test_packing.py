@@ -53,7 +53,9 @@ def test_odd_rows_survive_splitting_packing_and_assembling(spark):
     pieces = packing.split_into_pieces(docs, vocabulary_file(PACKING_TOKENIZER), END_ID, 64)
     packed = packing.pack(pieces.withColumns({"offset": F.lit("stale"), "item": F.lit(3)}), 64, pool_pieces=700).cache()
     found = records(packed)
-    assert Counter(tuple(row.values())[:6] for row in found) == Counter((*piece, 3) for piece in library_pieces(rows, 64))
+    assert Counter(tuple(row.values())[:6] for row in found) == Counter(
+        (*piece, 3) for piece in library_pieces(rows, 64)
+    )
 
     sequences = dict(tuples(packing.assemble(packed).select("sequence_id", "token_ids")))
     packed.unpersist()

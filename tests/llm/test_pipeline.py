@@ -26,7 +26,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = sample_texts()
-    good = sorted({texts[label["doc_id"]] for label in sample_rows("labels") if label["quality"]}, key=lambda text: (-len(text), text))
+    labelled_good = {texts[label["doc_id"]] for label in sample_rows("labels") if label["quality"]}
+    good = sorted(labelled_good, key=lambda text: (-len(text), text))
     # Fresh prose: good documents, backwards. The password is made up for the test.
     a, b, c, d, e = (" ".join(text.split(" ")[:300][::-1]) for text in good[:10:2])
     planted = {
@@ -45,7 +46,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         docs = materialize(stage(spark, docs, folder))
         assert docs.schema == read_documents(spark, folder).schema
         kept.append({doc_id: row["text"] for doc_id, row in keyed(docs, "doc_id").items()})
-    accepted, distinct, cut, redacted = ({doc_id: texts[doc_id] for doc_id in planted if doc_id in texts} for texts in kept)
+    accepted, distinct, cut, redacted = (
+        {doc_id: texts[doc_id] for doc_id in planted if doc_id in texts} for texts in kept
+    )
     assert accepted == {doc_id: text for doc_id, text in planted.items() if doc_id != 1005}
     assert distinct == {doc_id: text for doc_id, text in accepted.items() if doc_id != 1001}
     assert cut == {**distinct, 1002: f"{b}<>", 1003: f"[]{d}"}

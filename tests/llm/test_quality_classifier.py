@@ -22,7 +22,8 @@ def test_query_is_accurate_on_held_out_labels(spark):
     found = keyed(queries.quality_scores(spark, sample_dir("sf0.1")), "doc_id")
     assert len(found) == len(sample_rows("documents", "sf0.1"))
     for doc_id, row in found.items():
-        assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) and row["held_out"] == is_held_out(doc_id)
+        assert 0 <= row["score"] <= 1
+        assert (row["predicted"], row["held_out"]) == (row["score"] >= 0.7, is_held_out(doc_id))
     unseen = [label for label in sample_rows("labels", "sf0.1") if is_held_out(label["doc_id"])]
     for quality in (0, 1):
         verdicts = [found[label["doc_id"]]["predicted"] for label in unseen if label["quality"] == quality]
@@ -52,7 +53,9 @@ def test_odd_texts_odd_labels_and_a_bounded_sample(spark):
     good, junk = [prose(rng, 80) for _ in range(40)], [f"spam{number} " * 80 for number in range(40)]
     rows = [*enumerate([*good, *junk, *ODD_TEXTS, prose(rng, 500_000)]), (0, good[0]), (None, good[1])]
     docs = frame(spark, DOCUMENTS, rows).withColumns({"quality": F.lit(5), "score": F.lit("x"), "features": F.lit(1)})
-    labels = [*[(doc_id, int(doc_id < 40)) for doc_id in range(82)], (0, 1), (50, 1), (1, None), (None, 1), (2, 7), (999, 0)]
+    labels = [
+        *[(doc_id, int(doc_id < 40)) for doc_id in range(82)], (0, 1), (50, 1), (1, None), (None, 1), (2, 7), (999, 0)
+    ]
     model = quality_classifier.train(docs, frame(spark, LABELS, labels), max_rows=50)
     found = tuples(quality_classifier.score(docs, model, carry=["text", "score"]))
     scores = dict(found)
@@ -64,4 +67,6 @@ def test_odd_texts_odd_labels_and_a_bounded_sample(spark):
 def test_too_few_labels(spark, labels, expected):
     docs = documents(spark, ["a b c", None])
     model = quality_classifier.train(docs, frame(spark, LABELS, labels))
-    assert [score >= quality_classifier.THRESHOLD for _, score in tuples(quality_classifier.score(docs, model))] == [expected] * 2
+    assert [
+        score >= quality_classifier.THRESHOLD for _, score in tuples(quality_classifier.score(docs, model))
+    ] == [expected] * 2

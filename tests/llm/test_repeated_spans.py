@@ -67,7 +67,9 @@ def test_whole_characters_keeps_one_that_is_only_partly_covered(spark):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(1, "twice over"), (1, "twice over"), (1, "on its own"), (None, "12345678x"), (0, "y12345678"), (None, None)]
+    rows = [
+        (1, "twice over"), (1, "twice over"), (1, "on its own"), (None, "12345678x"), (0, "y12345678"), (None, None)
+    ]
     docs = frame(spark, DOCUMENTS, rows).withColumns({"spans": F.lit(1), "data": F.lit(2)})
     found = tuples(remove_repeats(docs, 8, carry=docs.columns).select("doc_id", "text", "data", "remaining"))
     remaining = [b"", b"", b"on its own", b"x", b"y", b""]

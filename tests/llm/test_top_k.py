@@ -27,7 +27,9 @@ def every_pair(rows, asked, k):
 
 def search(spark, rows, asked, k, **sizes):
     extra = {"score": F.lit("x"), "rank": F.lit(0), "shard": F.lit(9), "query_id": F.lit(1)}
-    return sorted(tuples(top_k.search(*(frame(spark, VECTORS, side).withColumns(extra) for side in (rows, asked)), k, **sizes)))
+    return sorted(
+        tuples(top_k.search(*(frame(spark, VECTORS, side).withColumns(extra) for side in (rows, asked)), k, **sizes))
+    )
 
 
 @pytest.mark.parametrize("spread", [1, 10, 10_000])
@@ -39,7 +41,9 @@ def test_many_shards_and_blocks_with_ties_and_a_hot_vector(spark, spread):
 
 
 def test_odd_rows(spark):
-    usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 0, 0]), (5, [-1, 5, 7]), (6, [2**62, 2**62]), (7, [2**40, -(2**40)])]
+    usable = [
+        (1, [1, 2]), (2, [3]), (3, []), (4, [0, 0, 0]), (5, [-1, 5, 7]), (6, [2**62, 2**62]), (7, [2**40, -(2**40)])
+    ]
     rows = [*usable, (1, [1, 2]), (2, [4]), (None, [9, 9]), (8, None), (9, [1, None])]
     assert search(spark, rows, rows, 20) == every_pair(usable, usable, 20)
     assert search(spark, rows, rows, 2, shard_rows=1) == every_pair(usable, usable, 2)
