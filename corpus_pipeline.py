@@ -32,7 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of a passage of 200 bytes that repeats. A document goes only if all of it is cut."""
-    cut = remove_repeats(docs.withColumn("is_null", F.isnull("text")), whole_characters=True, carry=[*BESIDE_TEXT, "is_null"])
+    marked = docs.withColumn("is_null", F.isnull("text"))
+    cut = remove_repeats(marked, whole_characters=True, carry=[*BESIDE_TEXT, "is_null"])
     is_changed, text = F.size("spans") > 0, F.when(~F.col("is_null"), F.col("remaining").cast("string"))
     return _with_text(cut.where(~is_changed | (F.length("remaining") > 0)), text, is_changed)
 
