@@ -17,6 +17,7 @@ from lendlake.llm.batches import column, without
 from lendlake.llm.expressions import bind, share, with_bound_columns
 
 MAX_TRAINING_ROWS = 100_000
+TRAINING_TASKS = 4
 TREES = 25
 TREE_DEPTH = 9
 THRESHOLD = 0.5
@@ -73,7 +74,10 @@ def train(findings: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Forest:
     but there must be one with both. Other nulls are empty.
     """
     inputs = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
-    sample = findings.dropna(subset=["value", "is_secret"]).orderBy(F.xxhash64(*inputs)).limit(max_rows)
+    order = F.xxhash64(*inputs)
+    sample = findings.dropna(subset=["value", "is_secret"]).orderBy(order).limit(max_rows)
+    # Bagging draws its random numbers per partition, so a fixed layout gives the same forest on any cluster.
+    sample = sample.repartition(TRAINING_TASKS, order).sortWithinPartitions(order)
     label = F.col("is_secret").cast("double").alias("label")
     rows = sample.select(array_to_vector(features(*inputs)).alias("features"), label).cache()
     learner = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="0.5", seed=0)
