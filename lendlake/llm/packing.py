@@ -23,6 +23,7 @@ from lendlake.llm.byte_bpe import TOKEN_ID, join_ids
 from lendlake.llm.grouping_ga import Island
 from lendlake.llm.words import Memo, cut_before, is_letter, is_space
 from lendlake.operators.frames import task_count
+from lendlake.operators.lookups import join_summary
 from lendlake.scratch import materialize_counted
 
 CAPACITY = 4096
@@ -85,8 +86,14 @@ def pack(
             F.struct(*map(column, names)).alias("row"),
         )
     )
-    pool = F.pmod("order", F.lit(max(1, math.ceil(count / pool_pieces)))).alias("pool")
-    pools = stored.groupBy(pool).agg(F.sort_array(F.collect_list(F.struct("order", "length", "item"))).alias("members"))
+    # Rows with equal keys are salted, so that they cannot overfill one pool.
+    repeated = stored.groupBy("order").count().where(F.col("count") > 1)
+    salted = F.xxhash64("order", F.when(F.col("count") > 1, F.col("item")))
+    pools = (
+        join_summary(stored, repeated, ["order"])
+        .groupBy(F.pmod(salted, F.lit(max(1, math.ceil(count / pool_pieces)))).alias("pool"))
+        .agg(F.sort_array(F.collect_list(F.struct("order", "length", "item"))).alias("members"))
+    )
     islands = pools.select(
         "pool",
         F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"),

@@ -79,6 +79,12 @@ def test_islands_beat_best_fit_decreasing_and_repeat_their_result(spark):
     assert found == again
 
 
+def test_rows_that_all_share_one_key_are_spread_over_the_pools(spark):
+    found = records(packing.pack(frame(spark, LENGTHS, [(1, 0, 50)] * 400), 100, pool_pieces=100))
+    pool_sizes = Counter(row["sequence_id"] >> 32 for row in found)
+    assert pool_sizes.total() == 400 and max(pool_sizes.values()) < 150 and sequence_count(found, 100) <= 202
+
+
 def test_an_islands_best_packing_migrates_to_the_next():
     lengths = triples(10)
     island = {"pool": [0], "island": [packing.ISLANDS - 1], "items": [list(range(30))], "lengths": [lengths]}
