@@ -1,26 +1,18 @@
 """The pipeline's stages one after another, and every query on tables without rows."""
 
-import inspect
-
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lendlake.llm import queries, secrets
+from lendlake.llm import __main__ as command_line
+from lendlake.llm import secrets
 from lendlake.llm.corpus import SCHEMAS, read_documents
 from lendlake.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, sample_rows, sample_texts, write_corpus
 from tests.llm.test_packing import library_pieces, sequence_count
-from tests.support import frame, keyed, records, tuples
+from tests.support import frame, keyed, records, sample_dir, tuples
 
-QUERIES = {
-    "pipeline": corpus_pipeline.run,
-    **{
-        name: query
-        for name, query in inspect.getmembers(queries, inspect.isfunction)
-        if query.__module__ == queries.__name__ and not name.startswith("_")
-    },
-}
+QUERIES = {"pipeline": corpus_pipeline.run, **command_line.QUERIES}
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -77,3 +69,8 @@ def test_stage_on_odd_rows_with_clashing_columns(spark, tmp_path_factory, side_b
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_on_empty_tables(spark, tmp_path_factory, side_by_side, name):
     assert side_by_side(lambda name: tuples(QUERIES[name](spark, write_corpus(tmp_path_factory.mktemp("empty"))))) == []
+
+
+def test_command_line_writes_a_querys_result(spark, tmp_path):
+    command_line.main(["quality_rules", sample_dir("sf0.001"), str(tmp_path / "out")])
+    assert keyed(spark.read.parquet(str(tmp_path / "out")), "doc_id").keys() == sample_texts().keys()
