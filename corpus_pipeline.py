@@ -4,9 +4,12 @@ Each stage takes the session, the documents that its predecessor kept and the fo
 All but the last return the columns of the documents table.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake import build_session
 from lendlake.llm import packing, quality_classifier, secrets
 from lendlake.llm.corpus import END_ID, PACKING_TOKENIZER, read_documents, read_table, vocabulary_file
 from lendlake.llm.near_duplicates import drop_near_duplicates
@@ -72,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _with_text(rows: DataFrame, text: Column, is_changed: Column) -> DataFrame:
     n_chars = F.when(is_changed, F.length(text).cast("long")).otherwise(F.col("n_chars"))
     return rows.withColumns({"text": text, "n_chars": n_chars}).select(COLUMNS)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder of corpus tables into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for one Parquet row per sequence")
+    arguments = parser.parse_args()
+    packing.assemble(run(build_session(), arguments.data_dir)).write.parquet(arguments.out)
