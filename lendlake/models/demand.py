@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.frames import calendar
+from lendlake.operators.frames import calendar, union_all
 from lendlake.scratch import materialize, materialize_measured
 from lendlake.tables import Tables
 
@@ -20,24 +20,23 @@ SEASON_DAYS = (365.25, 365.25 / 2)
 # After this many days, a day counts half as much towards the curve, and towards a category's level.
 CURVE_HALF_LIFE = 365
 LEVEL_HALF_LIFE = 21
+# The ridge penalty, which keeps trend and seasons near zero until the history is long enough to show them.
+PENALTY = 0.0003
 
 
 def forecast_category_demand(tables: Tables, start: date, days: int = 14) -> DataFrame:
     """Per category and day from `start` on: the forecast from earlier days only, and the actual loans."""
     last = start + timedelta(days - 1)
-    demand, history = materialize_measured(
+    demand = materialize(
         tables.borrowings.where(F.col("borrow_date") <= last)
         .groupBy("book_id", F.col("borrow_date").alias("day"))
         .count()
         .join(tables.books, "book_id")
         .groupBy("category_id", "day")
-        .agg(F.sum("count").alias("loans")),
-        days=F.greatest(F.max(F.datediff(F.lit(start), "day")), F.lit(1)),
+        .agg(F.sum("count").alias("loans"))
     )
     recency = _recency(start, LEVEL_HALF_LIFE)
-    curve, recent = materialize_measured(
-        _shared_curve(demand, start - timedelta(history["days"]), start, last), loans=F.sum(recency * F.col("expected"))
-    )
+    curve, recent = materialize_measured(_shared_curve(demand, start, last), loans=F.sum(recency * F.col("expected")))
     levels = demand.groupBy("category_id").agg((F.sum(recency * F.col("loans")) / recent["loans"]).alias("level"))
     return (
         tables.categories.join(levels, "category_id", "left")
@@ -58,21 +57,28 @@ def _recency(start: date, half_life: int) -> Column:
     return F.when(F.col("day") < start, F.pow(0.5, F.datediff(F.lit(start), "day") / half_life))
 
 
-def _shared_curve(demand: DataFrame, first: date, start: date, last: date) -> DataFrame:
-    """The `expected` total loans of each day, from a regression on the logarithm of those before `start`."""
-    age = F.datediff(F.lit(start), "day")
-    features = {"trend": F.pow(0.5, age / CURVE_HALF_LIFE), "growth": F.log1p(F.datediff("day", F.lit(first)) / 30)}
-    features |= {f"weekday_{number}": (F.weekday("day") == number).cast("double") for number in range(1, 7)}
+def _shared_curve(demand: DataFrame, start: date, last: date) -> DataFrame:
+    """The `expected` total loans of each day, from a ridge regression on the logarithm of those before `start`.
+
+    A day weighs as much as its week has loans, since the logarithm of a small count says little. So weeks
+    without loans need no rows, and a stray loan long before the others changes nothing.
+    """
+    age, week = F.datediff(F.lit(start), "day"), F.col("week")
+    features = {"trend": F.pow(0.5, age / CURVE_HALF_LIFE), "slow_trend": F.pow(0.5, age / (4 * CURVE_HALF_LIFE))}
+    features |= {f"weekday_{number}": (F.weekday("day") == number).cast("double") for number in range(7)}
     for number, period in enumerate(SEASON_DAYS):
-        # A season is fitted only once it has been seen whole.
-        if (start - first).days >= period:
-            angle = age * (2 * math.pi / period)
-            features |= {f"sin_{number}": F.sin(angle), f"cos_{number}": F.cos(angle)}
+        angle = age * (2 * math.pi / period)
+        features |= {f"sin_{number}": F.sin(angle), f"cos_{number}": F.cos(angle)}
 
     totals = demand.where(F.col("day") < start).groupBy("day").agg(F.sum("loans").alias("loans"))
-    days = calendar(demand.sparkSession, first, last, "day").join(totals, "day", "left")
-    target = {"label": F.log1p(F.zeroifnull("loans")), "weight": _recency(start, CURVE_HALF_LIFE)}
+    needed = union_all([totals, calendar(demand.sparkSession, start - timedelta(1), last, "day")])
+    weeks = needed.groupBy(F.ceil(age / 7).cast("int").alias("week")).agg(F.zeroifnull(F.sum("loans")).alias("volume"))
+    its_days = F.sequence(F.date_sub(F.lit(start), 7 * week), F.date_sub(F.lit(start), 7 * week - 6))
+    days = weeks.withColumn("day", F.explode(its_days)).join(totals, "day", "left")
+    weight = _recency(start, CURVE_HALF_LIFE) * (F.col("volume") + 1)
+    target = {"label": F.log1p(F.zeroifnull("loans")), "weight": weight}
     days = materialize(days.withColumns(features | target))
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(days)
-    model = LinearRegression(weightCol="weight", regParam=0.001, solver="normal").fit(examples.dropna(subset="weight"))
+    regression = LinearRegression(weightCol="weight", regParam=PENALTY, standardization=False, solver="normal")
+    model = regression.fit(examples.dropna(subset="weight"))
     return model.transform(examples).select("day", F.exp("prediction").alias("expected"))

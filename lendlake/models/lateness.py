@@ -19,10 +19,9 @@ from lendlake.tables import Tables
 
 # A member's record starts from this many imagined loans of each sort, so that a few loans prove little.
 PRIOR_LATE, PRIOR_PUNCTUAL = 1.0, 3.0
-LONGEST_DISTINCT_LENGTH = 90
 
 _CATEGORICAL = ["member_type", "category_id", "loan_length"]
-_FEATURES = [*_CATEGORICAL, "habit"]
+_FEATURES = [*_CATEGORICAL, "log_length", "habit"]
 
 
 def is_late() -> Column:
@@ -78,7 +77,7 @@ def _in_context(tables: Tables, loans: DataFrame, records: DataFrame) -> DataFra
 
 
 def _derived_features() -> dict[str, Column]:
-    """The habit is kept to one decimal so that equal examples can be merged into one weighted row."""
+    """Each common length has its own weight. Its signed logarithm covers lengths that are rare or new."""
     odds = (F.zeroifnull("late") + PRIOR_LATE) / (F.zeroifnull("punctual") + PRIOR_PUNCTUAL)
-    length = F.least(F.greatest(F.datediff("due_date", "borrow_date"), F.lit(-1)), F.lit(LONGEST_DISTINCT_LENGTH))
-    return {"habit": F.round(F.log(odds), 1), "loan_length": length}
+    length = F.datediff("due_date", "borrow_date")
+    return {"habit": F.log(odds), "loan_length": length, "log_length": F.signum(length) * F.log1p(F.abs(length))}

@@ -1,9 +1,9 @@
-"""Suggesting books from each member's favourite categories and from what everyone reads.
+"""Suggesting books from the categories that each member reads and from what everyone reads.
 
 The model: a member's next book comes, with probability TASTE_WEIGHT, from a category chosen as often
 as they have read from it, and otherwise from the whole catalogue. Either way a book is chosen in
-proportion to its readers. So the best suggestions lie at the top of a few charts, and no member is
-ever scored against the whole catalogue.
+proportion to its readers. So the best suggestions lie at the top of the charts that they read from, and no
+member is ever scored against the whole catalogue.
 """
 
 from datetime import date
@@ -18,7 +18,6 @@ from lendlake.scratch import materialize, materialize_counted
 from lendlake.tables import Tables
 
 TASTE_WEIGHT = 0.7
-FAVOURITE_CATEGORIES = 3
 
 # Each book is on its category's chart and on this one.
 _ALL_BOOKS = "all"
@@ -60,10 +59,8 @@ def _tastes(read: DataFrame) -> DataFrame:
     counted = read.groupBy("member_id", "chart").agg(F.count("*").alias("books_read"))
     is_overall = F.col("chart") == _ALL_BOOKS
     # A member has one row per category here, however much they read.
-    per_member = Window.partitionBy("member_id").orderBy(F.desc(is_overall), F.desc("books_read"), "chart")
-    taste = F.when(is_overall, 0.0).otherwise(F.col("books_read") / F.first("books_read").over(per_member))
-    ranked = counted.withColumns({"taste": taste, "preference": F.row_number().over(per_member)})
-    return materialize(ranked.where(F.col("preference") <= 1 + FAVOURITE_CATEGORIES).drop("preference"))
+    in_all = F.max("books_read").over(Window.partitionBy("member_id"))
+    return materialize(counted.withColumn("taste", F.when(is_overall, 0.0).otherwise(F.col("books_read") / in_all)))
 
 
 def _unread_places(tastes: DataFrame, read_places: DataFrame, count: int) -> DataFrame:

@@ -10,6 +10,7 @@ from lendlake import open_tables
 from lendlake.models import queries
 from lendlake.models.categories import CategoryModel
 from lendlake.models.lateness import LatenessModel
+from lendlake.models.recommendations import TASTE_WEIGHT
 from tests.support import frame, keyed, read_dataset, records, sample_dir, tuples, write_dataset
 
 ODD_START = date(2024, 3, 1)
@@ -39,6 +40,13 @@ def test_a_saved_lateness_model_scores_loans_whose_outcome_it_cannot_see(spark,
     assert all(0 < probability < 1 for probability in probabilities.values())
 
 
+def test_very_long_loans_of_different_lengths_score_differently(spark, odd, odd_dir, tmp_path):
+    tables = open_tables(spark, odd_dir)
+    model, loan = LatenessModel.learn(tables, date(2024, 6, 1), str(tmp_path / "model")), odd["borrowings"][0]
+    loans = [loan | {"due_date": loan["borrow_date"] + timedelta(days)} for days in (90, 1095, 3650)]
+    assert len(set(tuples(model.score(tables, frame(spark, "borrowings", loans)).select("late_probability")))) == 3
+
+
 def reading_before_and_after(dataset, start):
     books = {book["book_id"] for book in dataset["books"]}
     members = {member["member_id"] for member in dataset["members"]}
@@ -72,6 +80,28 @@ def test_recommendations_beat_the_most_read_books(spark, sample):
     assert hits[0] > hits[1]
 
 
+def test_recommendations_are_the_top_ten_of_the_whole_catalogue_even_for_wide_readers(spark):
+    folder = sample_dir("sf0.001")
+    dataset, offered = read_dataset(folder), defaultdict(list)
+    for member, _, book, _ in sorted(tuples(queries.recommend_books(spark, folder))):
+        offered[member].append(book)
+    read, _ = reading_before_and_after(dataset, date(2024, 2, 1))
+    category = {book["book_id"]: book["category_id"] for book in dataset["books"]}
+    readers = Counter(book for books in read.values() for book in books)
+    category_readers = Counter(category[book] for book in readers.elements())
+
+    def top_ten(own):
+        tastes = Counter(category[book] for book in own)
+        by_taste = {key: TASTE_WEIGHT * (tastes[key] / len(own)) / total for key, total in category_readers.items()}
+        scores = {
+            book: readers[book] * (by_taste[category[book]] + (1 - TASTE_WEIGHT) / readers.total()) for book in readers
+        }
+        return sorted(readers.keys() - own, key=lambda book: (-scores[book], book))[:10]
+
+    assert any(len({category[book] for book in read[member]}) >= 6 for member in offered)
+    assert offered == {member: top_ten(read[member]) for member in offered}
+
+
 def test_members_who_have_read_nearly_everything_get_what_is_left(spark, odd, tmp_path):
     keen, keener = [member["member_id"] for member in odd["members"] if member["is_active"]][:2]
     books = [book["book_id"] for book in odd["books"]]
@@ -99,6 +129,22 @@ def test_forecast_beats_the_recent_mean(spark, sample):
     assert sum(abs(row[3] - row[2]) for row in result) < sum(abs(recent_mean(row[0]) - row[2]) for row in result)
 
 
+def test_one_loan_from_long_ago_hardly_moves_the_forecast(spark, sample, tmp_path):
+    long_ago = {"borrow_id": -1, "book_id": sample["books"][0]["book_id"], "borrow_date": date(1970, 1, 1)}
+    stray = sample["borrowings"][0] | long_ago
+    folders = sample_dir("sf0.01"), write_dataset(tmp_path, {**sample, "borrowings": [*sample["borrowings"], stray]})
+    usual, with_stray = (
+        [row[3] for row in sorted(tuples(queries.forecast_category_demand(spark, each)))] for each in folders
+    )
+    assert with_stray == pytest.approx(usual, rel=0.001)
+
+
+def test_a_few_weeks_of_history_give_a_sensible_forecast(spark, sample, tmp_path):
+    recent = [loan for loan in sample["borrowings"] if loan["borrow_date"] >= date(2024, 2, 7)]
+    result = tuples(queries.forecast_category_demand(spark, write_dataset(tmp_path, {**sample, "borrowings": recent})))
+    assert sum(row[3] for row in result) == pytest.approx(sum(row[2] for row in result), rel=0.3)
+
+
 def test_forecast_does_not_see_the_days_that_it_forecasts(spark, odd, odd_dir, tmp_path):
     earlier = [loan for loan in odd["borrowings"] if loan["borrow_date"] < ODD_START]
     forecasts = [
