@@ -8,50 +8,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.components import connected_components
 from lendlake.operators.frames import union_all
 from lendlake.operators.lookups import join_summary
 from lendlake.scratch import materialize, materialize_counted
 
-CLAIMS_PER_TASK = 200_000
 
-
-def losing_claimants(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
+def losing_claimants(claims: DataFrame) -> DataFrame:
     """The claimants that find one of their items taken by an earlier winner.
 
     `claims` has the columns `claimant`, a number that gives the order, and `item`. A loser takes
     nothing, so its other items stay free for later claimants.
 
     In each pass, every claimant that is first in line for all its items wins, and those behind it
-    lose. That settles everything but chains of overlapping claims, which it would shorten by only
-    one link at a time. So a pass also walks through the earliest `claims_per_task` open claims in order.
+    lose. That settles everything but chains of overlapping claims, which it would shorten by only one
+    link at a time. So what is still contested is sorted by conflict group and cut into slices, which
+    are followed side by side. A group too large for one slice takes a pass for each slice.
     """
     losers = []
     while True:
-        heads = claims.groupBy("item").agg(F.min("claimant").alias("ahead"), F.count("*").alias("queue"))
-        queued = join_summary(claims, heads.where(F.col("queue") > 1), ["item"], "inner")
-        waiting = materialize(queued.where(F.col("claimant") != F.col("ahead")).select("claimant", "ahead").distinct())
+        queued = materialize(_contested(claims))
+        waiting = queued.where(F.col("claimant") != F.col("ahead")).select("claimant", "ahead").distinct()
         undecided = waiting.select(F.col("claimant").alias("ahead")).distinct()
-        beaten = join_summary(waiting, undecided, ["ahead"], "left_anti").select("claimant").distinct()
-        losers.append(beaten)
-
-        still_open = waiting.select("claimant").subtract(beaten)
-        claims, open_claims = materialize_counted(join_summary(claims, still_open, ["claimant"], "left_semi"))
-        if open_claims:
-            earliest = claims.orderBy("claimant").limit(claims_per_task)
-            losers.append(materialize(earliest.mapInArrow(_losers_in_order, "claimant long")))
-        if open_claims <= claims_per_task:
+        beaten = join_summary(waiting, undecided, ["ahead"], "left_anti")
+        losers.append(materialize(beaten.select("claimant").distinct()))
+
+        claims, open_claims = materialize_counted(_contested(queued.join(losers[-1], "claimant", "left_anti")))
+        if not open_claims:
             return union_all(losers)
+        groups = connected_components(claims.select("claimant", "ahead")).toDF("claimant", "group")
+        sliced = claims.join(groups, "claimant").orderBy("group", "claimant")
+        losers.append(materialize(sliced.mapInArrow(_sure_losers, "claimant long")))
         claims = claims.join(losers[-1], "claimant", "left_anti")
 
 
-def _losers_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    claimant_of = itemgetter("claimant")
-    claims = sorted((claim for batch in batches for claim in batch.to_pylist()), key=claimant_of)
-    taken, losers = set(), []
-    for claimant, own in groupby(claims, claimant_of):
-        items = {claim["item"] for claim in own}
-        if taken.isdisjoint(items):
-            taken |= items
-        else:
+def _contested(claims: DataFrame) -> DataFrame:
+    """The claims on items that several want, each with the claimant that is `ahead` of them all."""
+    heads = claims.groupBy("item").agg(F.min("claimant").alias("ahead"), F.count("*").alias("queue"))
+    shared = heads.where(F.col("queue") > 1).drop("queue")
+    return join_summary(claims.select("claimant", "item"), shared, ["item"], "inner")
+
+
+def _sure_losers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The losers of one sorted slice, as far as they do not depend on claimants in earlier slices."""
+    taken, in_doubt, seen, losers = set(), set(), set(), []
+    for claimant, own in groupby((claim for batch in batches for claim in batch.to_pylist()), itemgetter("claimant")):
+        heads = {claim["item"]: claim["ahead"] for claim in own}
+        seen.add(claimant)
+        if not taken.isdisjoint(heads):
             losers.append(claimant)
+        elif in_doubt.isdisjoint(heads) and seen.issuperset(heads.values()):
+            taken.update(heads)
+        else:
+            in_doubt.update(heads)
     yield pa.record_batch({"claimant": pa.array(losers, pa.int64())})

@@ -7,46 +7,51 @@ group into one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.cooccurrence import promising_pairs
+from lendlake.operators.cooccurrence import class_pairs, promising_pairs
 from lendlake.operators.frames import union_all
-from lendlake.operators.giants import split_off_giants
+from lendlake.operators.giants import Split, split_off_giants
 from lendlake.operators.lookups import join_summary
 from lendlake.scratch import materialize, materialize_counted
 
 GIANT_SIZE = 200
-MOST_GIANTS = 30
 
 
 def frequent_sets(memberships: DataFrame, min_support: int, giant_size: int = GIANT_SIZE) -> DataFrame:
     """Every set of two or more `items`, sorted, that at least `min_support` groups hold, with that `support`.
 
-    `memberships` has distinct rows of `group` and `item`, and should be cheap to read twice. A set
-    is tried only in groups where two frequent sets that differ in their last item occur. Fewer
-    giants than `min_support` are split off, so every frequent set still occurs in an ordinary group.
+    `memberships` has distinct rows of `group` and `item`, and should be cheap to read twice. Within a set
+    the rarer items go first, so a hot item never heads a large family of sets. A set grows only by an item
+    that makes a frequent pair with its last one, and only in the groups where that pair occurs.
     """
-    split = split_off_giants(memberships, min_support, giant_size, min(min_support - 1, MOST_GIANTS))
-    # The rarer item of a pair goes first, so that a hot item never heads a large family of sets.
-    candidates = promising_pairs(split.ordinary, min_support).select(
-        "group", F.array("item").alias("head"), F.col("partner").alias("item"), "mask"
-    )
-    candidates, levels, found = materialize(candidates), [], True
+    pairs = materialize(_frequent_pairs(split_off_giants(memberships, min_support, giant_size), min_support))
+    occurrences = pairs.select("group", F.array("item").alias("head"), F.col("partner").alias("item"), "support")
+    levels, found = [occurrences], True
     while found:
-        supports = candidates.groupBy("head", "item").agg((F.count("*") + F.bit_count(F.max("mask"))).alias("support"))
+        siblings = occurrences.select("group", "head", F.col("item").alias("partner"))
+        grown = occurrences.join(pairs, ["group", "item"]).join(siblings, ["group", "head", "partner"], "left_semi")
+        longer_head = F.array_append("head", F.col("item"))
+        candidates = grown.select("group", longer_head, "partner").toDF("group", "head", "item")
+        supports = candidates.groupBy("head", "item").agg(F.count("*").alias("support"))
         frequent = supports.where(F.col("support") >= min_support)
         occurrences, found = materialize_counted(join_summary(candidates, frequent, ["head", "item"], "inner"))
         levels.append(occurrences)
-        candidates = _one_item_longer(occurrences)
     items = F.sort_array(F.array_append("head", F.col("item")))
     return union_all(levels).select(items.alias("items"), "support").distinct()
 
 
-def _one_item_longer(occurrences: DataFrame) -> DataFrame:
-    siblings = occurrences.select("group", "head", "item", "mask")
-    return (
-        siblings.toDF("group", "head", "smaller", "smaller_mask")
-        .join(siblings, ["group", "head"])
-        .where(F.col("smaller") < F.col("item"))
-        .withColumn("head", F.array_append("head", F.col("smaller")))
-        .withColumn("mask", F.col("mask").bitwiseAND(F.col("smaller_mask")))
-        .select(siblings.columns)
-    )
+def _frequent_pairs(split: Split, min_support: int) -> DataFrame:
+    """Each `group` that holds a frequent pair of an `item` and a commoner `partner`, with the pair's `support`."""
+    pair, meetings = ["item", "partner"], materialize(promising_pairs(split.ordinary, min_support))
+    counted = split.with_shared_giants(meetings.groupBy(pair).count())
+    supports = counted.select(*pair, (F.col("count") + F.col("giant")).alias("support"))
+    if split.giant_count >= min_support:
+        ranked = split.items.select("class", "item", F.struct("support", "item").alias("rank"))
+        members = class_pairs(split, min_support).join(ranked, "class")
+        members = members.join(ranked.toDF("partner_class", "partner", "partner_rank"), "partner_class")
+        in_giants_alone = members.where(F.col("rank") < F.col("partner_rank")).select(*pair, "shared")
+        supports = supports.union(in_giants_alone).groupBy(pair).agg(F.max("support").alias("support"))
+
+    frequent = materialize(supports.where(F.col("support") >= min_support))
+    held = split.giant.select("group", "item")
+    in_giants = frequent.join(held, "item").join(held.toDF("group", "partner"), ["group", "partner"], "left_semi")
+    return meetings.join(frequent, pair).unionByName(in_giants)
