@@ -1,8 +1,8 @@
 """What accepted requests do to the tables.
 
 All tables are derived from the one stored frame of outcomes, so a request changes every table that
-it touches or none. Requests are summed up per row before they meet a table, and a table that no
-request touches is left as it is.
+it touches or none. Requests are summed up per row before they meet a table, and only the rows that
+they touch are written. New rows are added first, so that later requests can change them.
 """
 
 from datetime import date
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lendlake.changes.outcomes import CREATES_IN, accepted, creates_row
 from lendlake.functions.loans import needs_sweep
-from lendlake.schema import BORROWED, DAY, INT, OVERDUE, RETURNED
+from lendlake.operators.frames import union_all
+from lendlake.schema import BORROWED, BORROWINGS, DAY, INT, OVERDUE, RETURNED
 from lendlake.sources.requests import (
     ADD_BOOK,
     ADD_MEMBER,
@@ -52,12 +53,20 @@ def enact(tables: Tables, outcomes: DataFrame) -> Change:
 
 def mark_overdue(tables: Tables, today: date) -> Change:
     """Store every past-due Borrowed loan as Overdue. The outcomes are the ids of those loans."""
-    swept = _swept(tables.open_loans, needs_sweep(today))
-    return Change(tables.replacing(OPEN_LOANS, swept), tables.open_loans.where(needs_sweep(today)).select("borrow_id"))
+    swept = tables.open_loans.where(needs_sweep(today)).withColumn("status", F.lit(OVERDUE))
+    return Change(tables.changing(OPEN_LOANS, swept), swept.select("borrow_id"))
 
 
-def _swept(loans: DataFrame, is_late: Column) -> DataFrame:
-    return loans.withColumn("status", F.when(is_late, OVERDUE).otherwise(F.col("status")))
+def created_rows(outcomes: DataFrame, kind: str) -> DataFrame:
+    """The outcomes of one kind that create a row, with all the columns of that row."""
+    today, no_day = F.col("business_date"), F.lit(None).cast(DAY)
+    initial_values = {
+        ADD_BOOK: {"available_copies": F.col("total_copies")},
+        ADD_MEMBER: {"join_date": today, "is_active": F.lit(True)},
+        BORROW: {"borrow_date": today, "return_date": no_day, "status": F.lit(BORROWED)},
+        RETURN: {"paid_status": F.lit(False), "paid_date": no_day},
+    }
+    return outcomes.where(creates_row(kind)).withColumns(initial_values[kind])
 
 
 def _last(value: Column, *kinds: str) -> Column:
@@ -69,76 +78,67 @@ def _edited(names: tuple[str, ...]) -> dict[str, Column]:
 
 
 def _change_books(tables: Tables, outcomes: DataFrame, tally: Row) -> Tables:
+    if tally[ADD_BOOK]:
+        tables = tables.appending("books", created_rows(outcomes, ADD_BOOK))
     kinds = (BORROW, RETURN, EDIT_BOOK, DELETE_BOOK)
-    if any(tally[kind] for kind in kinds):
-        per_book = (
-            outcomes.where(accepted(*kinds))
-            .groupBy("book_id")
-            .agg(
-                (F.count_if(of_kind(RETURN)) - F.count_if(of_kind(BORROW))).alias("restocked"),
-                _last(F.struct(*EDITED_BOOK_COLUMNS), EDIT_BOOK).alias("edit"),
-                F.bool_or(of_kind(DELETE_BOOK)).alias("deleted"),
-            )
-        )
-        books = (
-            tables.books.join(per_book, "book_id", "left")
-            .where(~F.col("deleted").eqNullSafe(True))
-            .withColumn("available_copies", (F.col("available_copies") + F.zeroifnull("restocked")).cast(INT))
+    if not any(tally[kind] for kind in kinds):
+        return tables
+    per_book = (
+        outcomes.where(accepted(*kinds))
+        .groupBy("book_id")
+        .agg(
+            (F.count_if(of_kind(RETURN)) - F.count_if(of_kind(BORROW))).alias("restocked"),
+            _last(F.struct(*EDITED_BOOK_COLUMNS), EDIT_BOOK).alias("edit"),
+            F.bool_or(of_kind(DELETE_BOOK)).alias("deleted"),
         )
-        if tally[EDIT_BOOK]:
-            books = books.withColumns(_edited(EDITED_BOOK_COLUMNS))
-        tables = tables.replacing("books", books)
-    if tally[ADD_BOOK]:
-        added = outcomes.where(accepted(ADD_BOOK)).withColumn("available_copies", F.col("total_copies"))
-        tables = tables.appending("books", added)
-    return tables
+    )
+    changed = {"available_copies": (F.col("available_copies") + F.col("restocked")).cast(INT)}
+    if tally[EDIT_BOOK]:
+        changed |= _edited(EDITED_BOOK_COLUMNS)
+    return tables.changing("books", tables.books.join(per_book, "book_id").withColumns(changed), F.col("deleted"))
 
 
 def _change_members(tables: Tables, outcomes: DataFrame, tally: Row) -> Tables:
+    if tally[ADD_MEMBER]:
+        tables = tables.appending("members", created_rows(outcomes, ADD_MEMBER))
     kinds = (EDIT_MEMBER, DEACTIVATE_MEMBER)
-    if any(tally[kind] for kind in kinds):
-        per_member = (
-            outcomes.where(accepted(*kinds))
-            .groupBy("member_id")
-            .agg(
-                _last(F.struct(*EDITED_MEMBER_COLUMNS), EDIT_MEMBER).alias("edit"),
-                _last(of_kind(EDIT_MEMBER) & F.col("is_active"), *kinds).alias("left_active"),
-            )
+    if not any(tally[kind] for kind in kinds):
+        return tables
+    per_member = (
+        outcomes.where(accepted(*kinds))
+        .groupBy("member_id")
+        .agg(
+            _last(F.struct(*EDITED_MEMBER_COLUMNS), EDIT_MEMBER).alias("edit"),
+            _last(of_kind(EDIT_MEMBER) & F.col("is_active"), *kinds).alias("left_active"),
         )
-        changed = {**_edited(EDITED_MEMBER_COLUMNS), "is_active": F.coalesce("left_active", "is_active")}
-        tables = tables.replacing("members", tables.members.join(per_member, "member_id", "left").withColumns(changed))
-    if tally[ADD_MEMBER]:
-        joining = {"join_date": F.col("business_date"), "is_active": F.lit(True)}
-        tables = tables.appending("members", outcomes.where(accepted(ADD_MEMBER)).withColumns(joining))
-    return tables
+    )
+    changed = {**_edited(EDITED_MEMBER_COLUMNS), "is_active": F.col("left_active")}
+    return tables.changing("members", tables.members.join(per_member, "member_id").withColumns(changed))
 
 
 def _change_loans(tables: Tables, outcomes: DataFrame, tally: Row) -> Tables:
-    lent = outcomes.where(accepted(BORROW)).withColumns(
-        {"borrow_date": F.col("business_date"), "return_date": F.lit(None).cast(DAY), "status": F.lit(BORROWED)}
+    lent = created_rows(outcomes, BORROW).select(*BORROWINGS.columns, "seq")
+    if not tally[RETURN]:
+        return tables.appending(OPEN_LOANS, lent) if tally[BORROW] else tables
+
+    returns = outcomes.where(accepted(RETURN)).select("borrow_id", "business_date")
+    loans = union_all([tables.open_loans, lent]) if tally[BORROW] else tables.open_loans.withColumn("seq", F.lit(None))
+    closed = loans.join(returns, "borrow_id").withColumns(
+        {"return_date": F.col("business_date"), "status": F.lit(RETURNED)}
     )
-    if tally[RETURN]:
-        # Every return sweeps the loans made before it, so the last sweep covers all earlier ones.
-        is_late = needs_sweep(tally["last_return_date"])
-        lent = _swept(lent, is_late & (F.col("seq") < tally["last_return"]))
-        returns = outcomes.where(accepted(RETURN)).select("borrow_id", "business_date")
-        closed = tables.open_loans.join(returns, "borrow_id").withColumns(
-            {"return_date": F.col("business_date"), "status": F.lit(RETURNED)}
-        )
-        still_open = _swept(tables.open_loans.join(returns, "borrow_id", "left_anti"), is_late)
-        tables = tables.appending(CLOSED_LOANS, closed).replacing(OPEN_LOANS, still_open)
-    return tables.appending(OPEN_LOANS, lent) if tally[BORROW] else tables
+    # Every return sweeps the loans made before it, so the last sweep covers all earlier ones.
+    is_new = F.col("seq").isNotNull()
+    is_swept = needs_sweep(tally["last_return_date"]) & (~is_new | (F.col("seq") < tally["last_return"]))
+    still_open = loans.where(is_new | is_swept).join(returns, "borrow_id", "left_anti")
+    changes = union_all([closed, still_open.withColumn("status", F.when(is_swept, OVERDUE).otherwise(BORROWED))])
+    return tables.appending(CLOSED_LOANS, closed).changing(OPEN_LOANS, changes, F.col("status") == RETURNED)
 
 
 def _change_fines(tables: Tables, outcomes: DataFrame, tally: Row) -> Tables:
-    if tally[PAY]:
-        payments = outcomes.where(accepted(PAY)).groupBy("fine_id").agg(F.max("business_date").alias("paid_on"))
-        settled = {
-            "paid_status": F.col("paid_status") | F.col("paid_on").isNotNull(),
-            "paid_date": F.coalesce("paid_on", "paid_date"),
-        }
-        tables = tables.replacing("fines", tables.fines.join(payments, "fine_id", "left").withColumns(settled))
     if tally["fine_id"] is not None:
-        unpaid = {"paid_status": F.lit(False), "paid_date": F.lit(None).cast(DAY)}
-        tables = tables.appending("fines", outcomes.where(creates_row(RETURN)).withColumns(unpaid))
-    return tables
+        tables = tables.appending("fines", created_rows(outcomes, RETURN))
+    if not tally[PAY]:
+        return tables
+    payments = outcomes.where(accepted(PAY)).groupBy("fine_id").agg(F.max("business_date").alias("paid_date"))
+    paid = tables.fines.drop("paid_date").join(payments, "fine_id").withColumn("paid_status", F.lit(True))
+    return tables.changing("fines", paid)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.changes import borrows, catalog, members, returns, shelves
+from lendlake.changes import borrows, catalog, members, returns
 from lendlake.changes.effects import enact
 from lendlake.changes.outcomes import CREATES_IN, ill_formed, to_outcomes
 from lendlake.operators.frames import union_all
@@ -33,7 +33,12 @@ from lendlake.tables import Change, Tables
 
 def prepare(raw: DataFrame, kinds: Collection[str], business_date: date | Column) -> DataFrame:
     """The raw requests of some kinds, typed and once each, with the date that counts as today for them."""
-    typed = parse(once_each(raw.where(of_kind(*kinds))), kinds)
+    return prepare_all(raw.where(of_kind(*kinds)), kinds, business_date)
+
+
+def prepare_all(raw: DataFrame, kinds: Collection[str], business_date: date | Column) -> DataFrame:
+    """Like `prepare`, but a request of any other kind stays, as an ill-formed one."""
+    typed = parse(once_each(raw), kinds)
     return materialize(typed.withColumn("business_date", F.lit(business_date).cast(DAY)))
 
 
@@ -61,7 +66,7 @@ class Handler:
 
     def outcomes(self, tables: Tables, requests: DataFrame) -> DataFrame:
         """The outcome of every prepared request of these kinds."""
-        decided = union_all([self.decide(tables, requests), ill_formed(requests, self.kinds)])
+        decided = union_all([self.decide(tables, requests), ill_formed(requests.where(of_kind(*self.kinds)))])
         return to_outcomes(decided, tables.last_ids(CREATES_IN[kind].name for kind in self.kinds if kind in CREATES_IN))
 
     def apply_prepared(self, tables: Tables, requests: DataFrame) -> Change:
@@ -76,7 +81,6 @@ BORROW_BOOKS = Handler((BORROW,), borrows.decide_borrows)
 RETURN_BOOKS = Handler((RETURN,), returns.decide_returns)
 RETURN_BOOKS_ALLOW_OVERDUE = Handler((RETURN,), partial(returns.decide_returns, allow_overdue=True))
 PAY_FINES = Handler((PAY,), returns.decide_payments)
-CIRCULATE = Handler((BORROW, RETURN, PAY), shelves.decide_circulation)
 
 ADD_BOOKS = Handler((ADD_BOOK,), catalog.decide_additions)
 UPDATE_BOOKS = Handler((EDIT_BOOK,), catalog.decide_edits)

@@ -1,6 +1,6 @@
 """The outcome that every request gets, and the ids of the rows that requests create."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,9 +91,9 @@ def well_formed(requests: DataFrame, kind: str) -> DataFrame:
     return sound.select("seq", "kind", "business_date", *columns_of(kind))
 
 
-def ill_formed(requests: DataFrame, kinds: Collection[str]) -> DataFrame:
+def ill_formed(requests: DataFrame) -> DataFrame:
     """The requests that are refused before any table is consulted."""
-    return requests.where(of_kind(*kinds) & F.col("error").isNotNull()).withColumn("reason", F.lit(BAD_REQUEST))
+    return requests.where(F.col("error").isNotNull()).withColumn("reason", F.lit(BAD_REQUEST))
 
 
 def accepted(*kinds: str) -> Column:

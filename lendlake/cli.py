@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.changes import loading
 from lendlake.changes.handlers import BATCH_JOBS
-from lendlake.changes.replay import replay
 from lendlake.plans import batches, daily, upkeep
 from lendlake.plans.install import install
 from lendlake.registry import QUERIES
@@ -21,11 +20,12 @@ from lendlake.sources.database import Connection, extract_table
 from lendlake.sources.imports import read_import_rows
 from lendlake.sources.json_lines import write_json_lines
 from lendlake.sources.parquet import open_store, open_tables, parquet_path
-from lendlake.sources.requests import KINDS, read_requests
+from lendlake.sources.requests import read_requests
 from lendlake.streaming import balances, charts, requests, sessions
 from lendlake.streaming.runner import Stream
 
 _STREAMS_OF_ONE_FEED = {
+    "all-requests": requests.apply_all_requests,
     "circulation": requests.apply_requests,
     "intake": requests.land_requests,
     "book-edits": requests.upsert_book_edits,
@@ -98,7 +98,7 @@ def _apply(spark: SparkSession, job: str, feed: str, store: str, today: date) ->
 
 def _replay(spark: SparkSession, feed: str, store: str) -> None:
     """Apply a log of all kinds of request to a store, in arrival order."""
-    batches.run_log(open_store(spark, store), read_requests(spark, feed), KINDS, replay)
+    batches.run_log(open_store(spark, store), read_requests(spark, feed))
 
 
 def _load(spark: SparkSession, feed: str, store: str, today: date, by_row: bool = False) -> None:
@@ -137,7 +137,7 @@ def _stream(
 
 
 def _tidy(spark: SparkSession, store: str) -> None:
-    """Merge a store's small appends, and list the folders that its newest version no longer needs."""
+    """Fold a store's changed rows and small appends, and list the folders that its newest version no longer needs."""
     for folder in upkeep.unused_folders(upkeep.compact(Snapshot.latest(spark, store))):
         print(folder)
 

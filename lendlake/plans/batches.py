@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from lendlake.changes.catalog import delete_all_or_none
 from lendlake.changes.effects import mark_overdue
-from lendlake.changes.handlers import Handler, day_starts, prepare
+from lendlake.changes.handlers import Handler, day_starts, prepare_all
 from lendlake.changes.loading import LOADED
 from lendlake.changes.outcomes import OUTCOME_LOG, outcome_writes
+from lendlake.changes.replay import circulate, replay
 from lendlake.functions.logic import step_function
-from lendlake.scratch import scratch_scope
+from lendlake.operators.lookups import join_summary
+from lendlake.scratch import materialize, scratch_scope
 from lendlake.snapshots import Snapshot, Write
-from lendlake.sources.requests import of_kind
+from lendlake.sources.requests import CIRCULATION, KINDS, of_kind
 from lendlake.tables import Change, Tables
 
 # The datasets in which these runs account for what they did.
@@ -36,16 +38,26 @@ def run_requests(base: Snapshot, raw: DataFrame, handler: Handler, today: date)
         return tables.publish(base, outcome_writes(outcomes))
 
 
-def run_log(
+def run_circulation(base: Snapshot, raw: DataFrame) -> Snapshot:
+    """Answer the borrows, returns and payments of a log that spans several days, and leave the rest to other jobs."""
+    return _run_log(base, raw.where(of_kind(*CIRCULATION)), CIRCULATION, circulate)
+
+
+def run_log(base: Snapshot, raw: DataFrame) -> Snapshot:
+    """Answer every request of a log that spans several days. One of an unknown kind is refused as ill formed."""
+    return _run_log(base, raw, KINDS, replay)
+
+
+def _run_log(
     base: Snapshot, raw: DataFrame, kinds: Collection[str], apply: Callable[[Tables, DataFrame], Change]
 ) -> Snapshot:
-    """Answer raw requests that span several days. The store remembers the business date reached."""
+    """The store remembers the business date reached."""
     reached = date.fromisoformat(base.marks.get("business_date", date.min.isoformat()))
-    unanswered = base.unseen(raw.where(of_kind(*kinds)), "seq", OUTCOME_LOG)
+    unanswered = base.unseen(raw, "seq", OUTCOME_LOG)
     starts = day_starts(unanswered, not_before=reached)
     reached = starts[-1][1] if starts else reached
     with scratch_scope(base.spark):
-        requests = prepare(unanswered, kinds, step_function(F.col("seq"), starts))
+        requests = prepare_all(unanswered, kinds, step_function(F.col("seq"), starts))
         tables, outcomes = apply(Tables.in_snapshot(base), requests)
         return tables.publish(base, outcome_writes(outcomes), business_date=reached.isoformat())
 
@@ -53,14 +65,29 @@ def run_log(
 def run_import(
     base: Snapshot, raw: DataFrame, load: Callable[[Tables, DataFrame, date], Change], today: date
 ) -> Snapshot:
-    """Load import rows, and set the refused ones aside with their payload and fault."""
+    """Load import rows, and set the refused ones aside with their payload and fault.
+
+    Each file may number its rows and batches afresh: only a row that equals a logged one in every column
+    is a repeat. A refused one is tried again if its batch comes back with other rows corrected.
+    """
     with scratch_scope(base.spark):
-        tables, outcomes = load(Tables.in_snapshot(base), base.unseen(raw, "row_no", IMPORT_LOG), today)
-        refused = outcomes.where(F.col("outcome") != LOADED).join(raw.select("row_no", "payload"), "row_no")
-        logs = {IMPORT_LOG: Write(outcomes.drop("fault")), QUARANTINED_IMPORTS: Write(refused.drop("new_id"))}
+        sent = raw.withColumn("digest", F.md5(F.to_json(F.struct("batch_id", "target_table", "payload"))))
+        fresh = materialize(_not_yet_imported(sent, base.read(IMPORT_LOG))) if IMPORT_LOG in base else sent
+        tables, outcomes = load(Tables.in_snapshot(base), fresh.select(raw.columns), today)
+        outcomes = outcomes.join(fresh.select("row_no", "payload", "digest"), "row_no")
+        refused = outcomes.where(F.col("outcome") != LOADED).drop("new_id", "digest")
+        logs = {IMPORT_LOG: Write(outcomes.drop("fault", "payload")), QUARANTINED_IMPORTS: Write(refused)}
         return tables.publish(base, logs)
 
 
+def _not_yet_imported(sent: DataFrame, log: DataFrame) -> DataFrame:
+    logged = log.groupBy("row_no", "digest").agg(F.bool_or(F.col("outcome") == LOADED).alias("was_loaded"))
+    known = sent.join(logged, ["row_no", "digest"], "left")
+    changed = known.where(F.col("was_loaded").isNull()).select("batch_id").distinct()
+    unloaded = known.where(~F.col("was_loaded").eqNullSafe(True))
+    return join_summary(unloaded, changed, ["batch_id"], "left_semi").select(sent.columns)
+
+
 def run_sweep(base: Snapshot, today: date) -> Snapshot:
     """Store every past-due Borrowed loan as Overdue, and note which loans those were."""
     tables, swept = mark_overdue(Tables.in_snapshot(base), today)

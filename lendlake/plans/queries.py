@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from lendlake.changes import borrows, handlers, loading, members
 from lendlake.changes.effects import EDITED_BOOK_COLUMNS, EDITED_MEMBER_COLUMNS
 from lendlake.changes.outcomes import CREATES_IN, OK, OUTCOME_LOG, creates_row
-from lendlake.changes.replay import replay
 from lendlake.operators.lookups import flag_matches
-from lendlake.plans import batches, daily
+from lendlake.plans import batches, daily, orphans
 from lendlake.plans.install import install
 from lendlake.schema import BOOKS, DEFAULT_BUSINESS_DATE, MEMBERS, TEXT, Table
 from lendlake.scratch import scratch_path, scratch_scope
 from lendlake.snapshots import Snapshot, Write
 from lendlake.sources.imports import read_import_rows
 from lendlake.sources.parquet import open_store, open_tables, parquet_path
-from lendlake.sources.requests import BORROW, DEACTIVATE_MEMBER, EDIT_MEMBER, KINDS, PATH_IDS, of_kind, read_requests
+from lendlake.sources.requests import BORROW, DEACTIVATE_MEMBER, EDIT_MEMBER, PATH_IDS, of_kind, read_requests
 from lendlake.tables import CLOSED_LOANS, Change, Tables
 
 MEMBER_VERSIONS = "member_versions"
@@ -111,7 +110,7 @@ def daily_close(
 
 def replay_all_requests(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rebuild the tables from the log of all nine kinds of request. Returns each outcome and the ids it concerns."""
-    published = batches.run_log(_base(spark, data_dir, store), _requests(spark, data_dir), KINDS, replay)
+    published = batches.run_log(_base(spark, data_dir, store), _requests(spark, data_dir))
     return published.read(OUTCOME_LOG).select(
         "seq", "kind", "business_date", "result", "reason", "message", *PATH_IDS, "due_date", "fine_amount"
     )
@@ -207,7 +206,7 @@ def bulk_load(
 ) -> DataFrame:
     """Load multi-row inserts into the six tables, each batch all or nothing."""
     base, raw = _base(spark, data_dir, store), _import_rows(spark, data_dir)
-    return batches.run_import(base, raw, loading.load_batches, today).read(batches.IMPORT_LOG)
+    return batches.run_import(base, raw, loading.load_batches, today).read(batches.IMPORT_LOG).drop("digest")
 
 
 def load_with_quarantine(
@@ -215,7 +214,7 @@ def load_with_quarantine(
 ) -> DataFrame:
     """Load every sound import row, and quarantine the others with a reason."""
     base, raw = _base(spark, data_dir, store), _import_rows(spark, data_dir)
-    return batches.run_import(base, raw, loading.load_rows, today).read(batches.IMPORT_LOG).drop("batch_id")
+    return batches.run_import(base, raw, loading.load_rows, today).read(batches.IMPORT_LOG).drop("batch_id", "digest")
 
 
 def install_and_report(
@@ -225,6 +224,11 @@ def install_and_report(
     return install(open_tables(spark, data_dir), store or scratch_path(spark, "store"), today)
 
 
+def quarantine_orphans(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish the largest part of the tables in which every reference holds. Returns the rows set aside, and why."""
+    return orphans.publish_without_orphans(spark, data_dir, store or scratch_path(spark, "store"))
+
+
 def overdue_notices(
     spark: SparkSession, data_dir: str, store: str | None = None, today: date = DEFAULT_BUSINESS_DATE
 ) -> DataFrame:

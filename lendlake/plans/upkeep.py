@@ -5,15 +5,18 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from lendlake.files import SharedPath
-from lendlake.snapshots import Snapshot, Write
+from lendlake.snapshots import CHANGES, Snapshot, Write
 
 MOST_FOLDERS = 50
 
 
 def compact(base: Snapshot, most_folders: int = MOST_FOLDERS) -> Snapshot:
-    """Rewrite as one folder each dataset, or section of one, that appends have spread over too many."""
+    """Fold changed rows into their datasets, and merge the folders of a dataset or section that has too many."""
     staged = base
     for name in base.datasets:
+        if CHANGES in base.labels(name):
+            staged = staged.stage({name: Write(base.read(name), replaces=True)})
+            continue
         for label, count in Counter(base.labels(name)).items():
             if count > most_folders:
                 rows, section = base.read(name, only=label.__eq__), F.lit(label) if label else None

@@ -3,7 +3,8 @@
 A store is a folder of numbered manifests, each listing the Parquet folders that make up its
 datasets. A run writes new folders and then creates the next manifest, so a run that stops early
 leaves no trace that a reader follows. Nothing is overwritten or removed, and unchanged data is
-never copied. A store has one writer at a time.
+never copied: changed rows are added as a folder of their own, and supersede the old ones on read.
+A store has one writer at a time.
 """
 
 import json
@@ -14,14 +15,20 @@ from typing import Any, Self
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.files import SharedPath
-from lendlake.operators.frames import empty_frame, union_all
+from lendlake.operators.frames import empty_frame, top_per_group, union_all
 from lendlake.operators.lookups import not_yet_in
 from lendlake.session import concurrently
 
+# Changed rows are filed under this label, and say whether they remove their key.
+CHANGES = "_changes"
+REMOVED = "_removed"
+
 _SECTION = "section"
+_ORDER = "_order"
 
 
 @dataclass(frozen=True)
@@ -30,12 +37,36 @@ class Write:
 
     `section` files the rows under a label, such as their day. With `only`, a replacement drops
     just the sections whose label passes that test.
+
+    With a `key`, the rows are changes: each supersedes the stored row with its key, or deletes it if
+    its optional column `REMOVED` is true.
     """
 
     rows: DataFrame
     replaces: bool = False
     section: Column | None = None
     only: Callable[[str], bool] | None = None
+    key: str | None = None
+
+    @property
+    def changes(self) -> DataFrame:
+        return self.rows if REMOVED in self.rows.columns else self.rows.withColumn(REMOVED, F.lit(False))
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """What a dataset without sections holds after this write."""
+        if self.key is None:
+            return self.rows if self.replaces else stored.unionByName(self.rows)
+        untouched = stored.join(self.rows, self.key, "left_anti").select(stored.columns)
+        return untouched.unionByName(self.changes.where(~F.col(REMOVED)).select(stored.columns))
+
+    def followed_by(self, later: Self) -> Self:
+        """One write with the effect of both, for a dataset without sections."""
+        if self.replaces or later.replaces:
+            return Write(later.applied_to(self.rows), replaces=True)
+        if not (key := self.key or later.key):
+            return Write(self.rows.unionByName(later.rows))
+        earlier = self.changes.join(later.rows, key, "left_anti") if later.key else self.changes
+        return Write(earlier.unionByName(later.changes), key=key)
 
     def keeps(self, label: str) -> bool:
         return not self.replaces or (self.only is not None and not self.only(label))
@@ -54,7 +85,10 @@ class Snapshot:
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> Self:
         """The newest complete version; version 0, with no data, if nothing was published yet."""
-        version = _newest_version(spark, root)
+        return cls.at(spark, root, _newest_version(spark, root))
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, version: int) -> Self:
         content = json.loads(_manifest(spark, root, version).read_text()) if version else {}
         return cls(spark, root, version, **content)
 
@@ -78,10 +112,19 @@ class Snapshot:
         if name not in self and schema is None:
             raise KeyError(f"the store at {self.root} has no dataset {name!r}")
         schema = schema or StructType.fromJson(self.datasets[name]["schema"])
-        folders = self.folders(name, only) if name in self else []
-        if not folders:
+        if name not in self:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        changed = self.folders(name, CHANGES.__eq__)
+        folders = [folder for folder in self.folders(name, only) if folder not in changed]
+        rows = self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
+        if not changed:
+            return rows
+        key = self.datasets[name]["key"]
+        marked = StructType([*rows.schema]).add(REMOVED, "boolean").add(_ORDER, "integer")
+        changes = self.spark.read.schema(marked).parquet(*changed)
+        if len(changed) > 1:
+            changes = top_per_group(changes, [key], [F.desc(_ORDER)], 1, "_rank")
+        return Write(changes, key=key).applied_to(rows)
 
     def unseen(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
         """The rows whose key none of the named datasets holds yet."""
@@ -124,16 +167,20 @@ class Snapshot:
     def _write(self, name: str, write: Write) -> dict:
         path = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/{path}"
-        if write.section is None:
+        earlier = self.datasets.get(name, {"folders": []})
+        if write.key:
+            write.changes.withColumn(_ORDER, F.lit(len(earlier["folders"]))).write.parquet(folder)
+            added = [[CHANGES, path]]
+        elif write.section is None:
             write.rows.write.parquet(folder)
             added = [["", path]]
         else:
             write.rows.withColumn(_SECTION, write.section).write.partitionBy(_SECTION).parquet(folder)
             sections = [child for child in SharedPath(self.spark, folder).children() if child.startswith(_SECTION)]
             added = [[section.partition("=")[2], f"{path}/{section}"] for section in sections]
-        earlier = self.datasets[name]["folders"] if name in self else []
-        kept = [[label, location] for label, location in earlier if write.keeps(label)]
-        return {"schema": write.rows.schema.jsonValue(), "folders": kept + added}
+        kept = [[label, location] for label, location in earlier["folders"] if write.keeps(label)]
+        schema = write.rows.drop(REMOVED).schema.toNullable()
+        return {"schema": schema.jsonValue(), "folders": kept + added, "key": write.key or earlier.get("key")}
 
 
 def _manifest(spark: SparkSession, root: str, version: int) -> SharedPath:

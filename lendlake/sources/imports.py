@@ -33,7 +33,7 @@ def read_import_rows(spark: SparkSession, path: str) -> DataFrame:
 def as_import_rows(rows: DataFrame, name: str, row_no: str, batch_id: int = 0) -> DataFrame:
     """Any DataFrame, such as a CSV file, as one insert into a table. Columns that it lacks take their defaults.
 
-    `row_no` names a column of numbers that orders the rows and that no other load into the store has used.
+    `row_no` names a column of distinct numbers that orders the rows.
     """
     texts = {
         column: (rows[column].cast(INT) if kind == "boolean" else rows[column]).cast(TEXT)

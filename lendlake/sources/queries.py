@@ -3,9 +3,9 @@
 Output goes to `store` or `folder`; without one it lasts only as long as the application.
 """
 
-import logging
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +14,12 @@ from lendlake.operators.ids import issue_ids
 from lendlake.reports import fines
 from lendlake.schema import DEFAULT_BUSINESS_DATE, ID, TABLES
 from lendlake.scratch import scratch_path, scratch_scope
-from lendlake.snapshots import Snapshot
+from lendlake.snapshots import Snapshot, Write
 from lendlake.sources import imports, json_lines, parquet, requests
 from lendlake.sources.parquet import open_tables, parquet_path
 
-log = logging.getLogger(__name__)
+# The dataset in which `assign_ids` reports each table's new last id.
+LAST_ASSIGNED_IDS = "last_assigned_ids"
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,12 @@ def apply_defaults(spark: SparkSession, data_dir: str, today: date = DEFAULT_BUS
     return imports.defaults_applied(imports.read_import_rows(spark, parquet_path(data_dir, "import_rows")), today)
 
 
-def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give import rows consecutive ids that continue each table's sequence, and log where each ends."""
+def assign_ids(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Give import rows consecutive ids that continue each table's sequence, and store where each now ends."""
     raw = imports.read_import_rows(spark, parquet_path(data_dir, "import_rows"))
     rows = raw.where(imports.targets(*TABLES)).select("row_no", "target_table")
     numbered, issued = issue_ids(rows, F.col("target_table"), ["row_no"], open_tables(spark, data_dir).last_ids())
-    log.info("last issued ids: %s", issued)
+    last_ids = spark.createDataFrame(pa.table({"table_name": list(issued), "last_id": list(issued.values())}))
+    base = Snapshot.latest(spark, store or scratch_path(spark, "store"))
+    base.publish({LAST_ASSIGNED_IDS: Write(last_ids, replaces=True)})
     return numbered

@@ -24,6 +24,8 @@ BORROW = "borrow"
 RETURN = "return"
 PAY = "pay"
 
+CIRCULATION = (BORROW, RETURN, PAY)
+
 # The datasets in which parsed requests land.
 TYPED_REQUESTS = "typed_requests"
 QUARANTINED_REQUESTS = "quarantined_requests"
@@ -100,6 +102,11 @@ def of_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 
 
+def of_unknown_kind() -> Column:
+    """Whether no job takes requests of this kind."""
+    return ~of_kind(*KINDS)
+
+
 def columns_of(kind: str) -> list[str]:
     """The typed columns that requests of one kind fill."""
     path_id, keys = KINDS[kind]

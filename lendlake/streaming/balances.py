@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.functions.loans import money, unpaid_amount
 from lendlake.operators.frames import union_all
+from lendlake.operators.lookups import flag_matches
 from lendlake.schema import FINES
 from lendlake.scratch import materialize
 from lendlake.snapshots import Snapshot, Write
@@ -13,7 +14,9 @@ from lendlake.sources.requests import PAY, REQUESTS, of_kind
 from lendlake.streaming.runner import Stream
 
 BALANCES = "fine_balances"
-UNMATCHED = "unmatched_fines_and_payments"
+# Append-only: the fines that arrived unpaid and before any payment, and each fine id that a payment has named.
+AWAITED_FINES = "awaited_fines"
+PAID_FINE_IDS = "paid_fine_ids"
 
 _AMOUNTS = ("total_fine", "collected_fine", "pending_fine")
 
@@ -25,37 +28,35 @@ def balances(snapshot: Snapshot) -> DataFrame:
 def track_balances(stream: Stream, fines_feed: str, requests_feed: str, loans: DataFrame) -> StreamingQuery:
     """Keep each member's total, collected and pending fines current.
 
-    Whichever of an unpaid fine and its payment arrives first waits in the store for the other. A
-    settled fine leaves that list, so paying it again collects nothing.
+    A new fine looks up the earlier payments, and a fine's first payment looks up the earlier fines, so
+    their order does not matter. A batch writes only its own rows and the balances that they move.
     """
 
     def publish(base: Snapshot, arrived: DataFrame) -> Snapshot:
-        is_fine = F.col("fine_amount").isNotNull()
-        new_fines = arrived.where(is_fine).join(loans.select("borrow_id", "member_id"), "borrow_id")
-        waiting = base.read(UNMATCHED, "fine_id long, member_id long, owed decimal(8,2), has_payment boolean")
-        entries = [
-            waiting,
-            new_fines.withColumn("owed", unpaid_amount()),
-            arrived.where(~is_fine).withColumn("has_payment", F.lit(True)),
-        ]
-        per_fine = materialize(
-            union_all(entries)
-            .groupBy("fine_id")
-            .agg(*[F.max(name).alias(name) for name in ("member_id", "fine_amount", "owed", "has_payment")])
-        )
-
-        collected = money(F.when(F.col("has_payment"), F.col("owed")))
-        movements = per_fine.where(F.col("member_id").isNotNull()).select(
-            "member_id",
-            F.col("fine_amount").alias("total_fine"),
-            collected.alias("collected_fine"),
-            (money(F.when(is_fine, F.col("owed"))) - collected).alias("pending_fine"),
-        )
+        is_fine, owed = F.col("fine_amount").isNotNull(), F.col("owed")
+        fines = arrived.where(is_fine).join(loans.select("borrow_id", "member_id"), "borrow_id")
+        entries = [fines.withColumn("owed", unpaid_amount()), arrived.where(~is_fine).withColumn("pays", F.lit(True))]
+        facts = [F.max(name).alias(name) for name in ("member_id", "fine_amount", "owed", "pays")]
+        per_fine = union_all(entries).groupBy("fine_id").agg(*facts).fillna({"pays": False})
+        per_fine = materialize(flag_matches(per_fine, base.read(PAID_FINE_IDS, "fine_id long"), "fine_id", "was_paid"))
+
+        awaited = base.read(AWAITED_FINES, "fine_id long, member_id long, owed decimal(8,2)")
+        first_payments = per_fine.where(F.col("pays") & ~F.col("was_paid")).select("fine_id")
+        is_settled = F.col("pays") | F.col("was_paid")
+        amounts = "fine_amount", F.when(is_settled, owed), F.when(~is_settled, owed)
+        charged = per_fine.where(is_fine).select("member_id", *amounts)
+        collected = awaited.join(first_payments, "fine_id").select("member_id", F.lit(None), owed, -owed)
+        movements = charged.union(collected).toDF("member_id", *_AMOUNTS)
+        moved = balances(base).join(movements.select("member_id").distinct(), "member_id", "left_semi")
         totals = [money(F.sum(name)).alias(name) for name in _AMOUNTS]
-        updated = union_all([balances(base), movements]).groupBy("member_id").agg(*totals)
-        still_owed = F.col("owed").isNotNull() & F.col("has_payment").isNull()
-        unmatched = per_fine.where(still_owed | F.col("member_id").isNull()).select(waiting.columns)
-        return base.publish({BALANCES: Write(updated, replaces=True), UNMATCHED: Write(unmatched, replaces=True)})
+        updated = moved.union(movements).groupBy("member_id").agg(*totals)
+        return base.publish(
+            {
+                BALANCES: Write(updated, key="member_id"),
+                AWAITED_FINES: Write(per_fine.where(owed.isNotNull() & ~is_settled).select(awaited.columns)),
+                PAID_FINE_IDS: Write(first_payments),
+            }
+        )
 
     payments = stream.read(requests_feed, REQUESTS).where(of_kind(PAY) & F.col("fine_id").isNotNull())
     both = union_all([stream.read(fines_feed, FINES.struct), payments.select("fine_id")])

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.changes.effects import EDITED_BOOK_COLUMNS
-from lendlake.changes.handlers import CIRCULATE
 from lendlake.changes.outcomes import OUTCOME_LOG, OUTCOMES
+from lendlake.reports.changes import net_changes
 from lendlake.scratch import scratch_path
+from lendlake.snapshots import Snapshot
 from lendlake.sources.parquet import open_store, open_tables, parquet_path
-from lendlake.sources.requests import RETURN, of_kind
+from lendlake.sources.requests import CIRCULATION, RETURN, of_kind
 from lendlake.streaming import balances, charts, requests, sessions
 from lendlake.streaming.runner import Stream
 from lendlake.tables import Tables
@@ -28,11 +29,20 @@ def apply_request_stream(spark: SparkSession, data_dir: str, store: str | None =
     stream = _stream(spark, store, "circulation")
     open_store(spark, stream.store, seed=data_dir)
     requests.apply_requests(stream, parquet_path(data_dir, "requests")).awaitTermination()
-    outcomes = stream.latest().read(OUTCOME_LOG, OUTCOMES).where(of_kind(*CIRCULATE.kinds))
+    outcomes = stream.latest().read(OUTCOME_LOG, OUTCOMES).where(of_kind(*CIRCULATION))
     charged = F.when(of_kind(RETURN), F.col("fine_amount")).alias("fine_amount")
     return outcomes.select("seq", "kind", "business_date", "result", "reason", "due_date", charged)
 
 
+def stream_all_requests(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Keep all tables current from one stream of all nine kinds of request. Returns the net changes to the store."""
+    stream = _stream(spark, store, "all_requests")
+    open_store(spark, stream.store, seed=data_dir)
+    feeds = parquet_path(data_dir, "requests"), parquet_path(data_dir, "later_requests")
+    requests.apply_all_requests(stream, *feeds).awaitTermination()
+    return net_changes(Snapshot.at(spark, stream.store, 1), stream.latest())
+
+
 def stream_request_intake(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Land the raw requests once each, quarantining ill-formed ones. Returns hourly counts by kind."""
     stream = _stream(spark, store, "intake")

@@ -5,15 +5,13 @@ from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.loans import is_open
 from lendlake.operators.frames import empty_frame, union_all
 from lendlake.schema import BORROWINGS, TABLES, table_named
-from lendlake.scratch import materialize
-from lendlake.session import concurrently
-from lendlake.snapshots import Snapshot, Write
+from lendlake.snapshots import REMOVED, Snapshot, Write
 
 # Only open loans ever change. Keeping them apart means that no job rewrites the loan history,
 # and that reports on open loans never scan it.
@@ -87,7 +85,7 @@ class Tables:
         if name not in self.pending:
             return self.source(name)
         write = self.pending[name]
-        return write.rows if write.replaces else self.source(name).unionByName(write.rows)
+        return write.rows if write.replaces else write.applied_to(self.source(name))
 
     authors = property(lambda self: self["authors"])
     categories = property(lambda self: self["categories"])
@@ -123,18 +121,20 @@ class Tables:
 
     def appending(self, name: str, rows: DataFrame) -> Self:
         """These tables with `rows` added to one table, or to one part of the loans."""
+        parts = _parts_of(name, rows).items()
+        return self._after({part: Write(part_rows.select(PARTS[part].columns)) for part, part_rows in parts})
+
+    def changing(self, part: str, rows: DataFrame, removed: Column | bool = False) -> Self:
+        """These tables with `rows` in place of those with the same ids, or without them where `removed` holds."""
+        changes = rows.select(*PARTS[part].columns, F.lit(removed).alias(REMOVED))
+        return self._after({part: Write(changes, key=PARTS[part].id)})
+
+    def _after(self, writes: Mapping[str, Write]) -> Self:
         pending = dict(self.pending)
-        for part, part_rows in _parts_of(name, rows).items():
-            added = part_rows.select(PARTS[part].columns)
-            earlier = pending.get(part)
-            pending[part] = replace(earlier, rows=earlier.rows.unionByName(added)) if earlier else Write(added)
+        for part, write in writes.items():
+            pending[part] = pending[part].followed_by(write) if part in pending else write
         return replace(self, pending=pending)
 
-    def materialized(self) -> Self:
-        """The same tables with the pending changes computed, which keeps the plans of chained jobs short."""
-        computed = concurrently(self.spark, lambda name: materialize(self.pending[name].rows), self.pending)
-        return replace(self, pending={name: replace(self.pending[name], rows=rows) for name, rows in computed.items()})
-
     def stage(self, base: Snapshot, also: Mapping[str, Write] | None = None) -> Snapshot:
         """Write the pending changes and `also` on top of `base`, with the issued ids, without publishing them."""
         return base.stage({**self.pending, **(also or {})}, last_ids=dict(self.recorded_ids))

@@ -14,6 +14,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Jobs this small end before fully optimised machine code would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         # Small inputs must still span several partitions and Arrow batches, as large ones do.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -9,9 +9,11 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from tests.one_at_a_time import Library
 from tests.support import SCHEMAS, TODAY, Dataset, request
 
 FIRST_ID = 2**33
+UNKNOWN_KIND = "renew"
 SIZES = {"authors": 6, "categories": 4, "books": 40, "members": 25, "borrowings": 400, "fines": 300}
 
 TITLES = ["River Stone", "river stone  ", " River Stone", "100% Études"]
@@ -45,7 +47,26 @@ def odd_dataset(seed: int, requests: int = 1200) -> Dataset:
     rows["requests"] = maker.with_repeats(log + [maker.request(n, requests) for n in range(requests)])
     rows["searches"] = maker.with_repeats([maker.search(n) for n in range(400)])
     rows["import_rows"] = [maker.import_row(n) for n in range(500)]
-    return {name: [_record(name, row) for row in table] for name, table in rows.items()}
+    rows["requests"] += [request(FIRST_ID - 1, UNKNOWN_KIND, at=opening)] * 2
+    dataset = {name: [_record(name, row) for row in table] for name, table in rows.items()}
+    later = maker.with_repeats(_later_requests(maker, dataset))
+    return {**dataset, "later_requests": [_record("later_requests", row) for row in later]}
+
+
+def _later_requests(maker: "_Maker", dataset: Dataset, count: int = 400) -> list[dict]:
+    """A log in which half of all references name one of the last few rows made, or the one about to be made."""
+    library, usual, log = Library(dataset).run(dataset["requests"]), maker.ref, []
+
+    def recent(table: str, share: float = 1.0) -> int:
+        is_recent = table not in ("authors", "categories") and maker.rng.random() < 0.5
+        return library.last_ids[table] + maker.rng.randint(-3, 1) if is_recent else usual(table, share)
+
+    maker.ref = recent
+    for number in range(count):
+        call = maker.request(number, count, isbns=range(100, 108))
+        log.append(call | {"seq": call["seq"] + FIRST_ID, "requested_at": call["requested_at"] + timedelta(14)})
+        library.run(log[-1:])
+    return log
 
 
 def _record(name: str, row: tuple | dict) -> dict:
@@ -68,8 +89,8 @@ class _Maker:
     def day(self, low: int, high: int) -> date:
         return TODAY + timedelta(self.rng.randint(low, high))
 
-    def isbn(self, kinds: int) -> str:
-        return self.pick(["a-{}", "A-{} ", "a{}", "a {}"]).format(self.rng.randrange(kinds))
+    def isbn(self, kinds: int, first: int = 0) -> str:
+        return self.pick(["a-{}", "A-{} ", "a{}", "a {}"]).format(first + self.rng.randrange(kinds))
 
     def email(self, kinds: int) -> str:
         return self.pick(["m{}@example.org", "M{}@example.org "]).format(self.rng.randrange(kinds))
@@ -115,14 +136,14 @@ class _Maker:
     def text(self, values: list, width: int) -> str:
         return self.rarely(self.pick(values) or "", ["é" * (width + 1), "é" * width + "  "], 0.04)
 
-    def request(self, index: int, count: int) -> dict:
+    def request(self, index: int, count: int, isbns: range = range(40)) -> dict:
         book = {
             "title": self.text(TITLES, 200),
             "shelfLocation": self.text(["B2", ""], 20),
             "totalCopies": self.number(self.rng.randint(-1, 5)),
         }
         new_book = {
-            "isbn": self.text([self.isbn(40)], 20),
+            "isbn": self.text([self.isbn(len(isbns), isbns.start)], 20),
             "authorId": self.number(self.ref("authors")),
             "categoryId": self.number(self.ref("categories")),
             "publishYear": self.number(self.rarely(1999, [2**31])),

@@ -70,12 +70,13 @@ class Library:
         self.today = date.min
         self.outcomes = {}
 
-    def run(self, requests: Iterable[dict], kinds: Collection[str], today: date | None = None) -> "Library":
+    def run(self, requests: Iterable[dict], kinds: Collection[str] = (), today: date | None = None) -> "Library":
+        """Answer the requests of some kinds, or else all."""
         for row in sorted(requests, key=lambda row: row["seq"]):
-            if row["kind"] in kinds and row["seq"] not in self.outcomes:
+            if (row["kind"] in kinds or not kinds) and row["seq"] not in self.outcomes:
                 self.today = today or max(self.today, row["requested_at"].date())
                 try:
-                    answer = getattr(self, f"on_{row['kind']}")(Call(row))
+                    answer = getattr(self, f"on_{row['kind']}", self.refuse)(Call(row))
                 except BadRequest:
                     answer = "BAD_REQUEST"
                 if isinstance(answer, str):
@@ -106,6 +107,9 @@ class Library:
             if loan["due_date"] <= self.today and fold(loan["status"]) == "borrowed":
                 loan["status"] = "Overdue"
 
+    def refuse(self, call: Call):
+        raise BadRequest
+
     def on_borrow(self, call: Call):
         book_id, member_id = call.integer("bookId", 64), call.integer("memberId", 64)
         days = call.integer("dueDays", 32, "14")

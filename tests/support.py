@@ -25,6 +25,7 @@ TODAY = date(2024, 3, 15)
 SCHEMAS = {
     **{name: table.struct for name, table in TABLES.items()},
     "requests": REQUESTS,
+    "later_requests": REQUESTS,
     "searches": SEARCHES,
     "import_rows": IMPORT_ROWS,
 }

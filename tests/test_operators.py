@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.functions.logic import step_function
+from lendlake.operators import clamped, cooccurrence
 from lendlake.operators.claims import losing_claimants
-from lendlake.operators.clamped import clamped_counter
 from lendlake.operators.communities import two_sided_communities
 from lendlake.operators.components import connected_components
 from lendlake.operators.cooccurrence import top_partners
@@ -76,7 +76,7 @@ def test_clamped_counter_equals_a_loop(spark, rng, many_slices):
     rows = [(place, key, rng.randint(-2, 2), *rng.choice(limits)) for place, key in enumerate(hot_keys(rng, 2000))]
     moves = {name: F.col(name) for name in ("step", "low", "high")}
     events = frame(spark, "place long, key long, step int, low int, high int", rows)
-    result = clamped_counter(events, "key", "place", "level", start=F.col("key") - 3, **moves)
+    result = clamped.clamped_counters(events, "key", "place", {"level": clamped.Counter(F.col("key") - 3, **moves)})
 
     levels, expected = {}, {}
     for place, key, step, low, high in rows:
@@ -86,8 +86,9 @@ def test_clamped_counter_equals_a_loop(spark, rng, many_slices):
     assert dict(tuples(result.select("place", "level"))) == expected
 
 
-@pytest.mark.parametrize("claims_per_task", [1000, 25])
-def test_claims_are_settled_in_order_even_along_a_chain(spark, rng, claims_per_task):
+@pytest.mark.parametrize("slices", ["1", "4"])
+def test_claims_are_settled_in_order_even_along_a_chain(spark, rng, configure, slices):
+    configure({"spark.sql.shuffle.partitions": slices})
     wishes = {n: {n, n + 1} for n in range(40)} | {n: set(rng.sample(range(30, 90), 3)) for n in range(40, 80)}
     claims = frame(spark, "claimant long, item long", [(n, item) for n, items in wishes.items() for item in items])
 
@@ -97,7 +98,7 @@ def test_claims_are_settled_in_order_even_along_a_chain(spark, rng, claims_per_t
             expected.append((claimant,))
         else:
             taken |= items
-    assert sorted(tuples(losing_claimants(claims, claims_per_task))) == expected
+    assert sorted(tuples(losing_claimants(claims))) == expected
 
 
 def test_components_span_long_chains_and_large_stars(spark, rng):
@@ -107,7 +108,7 @@ def test_components_span_long_chains_and_large_stars(spark, rng):
     for node, row in keyed(connected_components(frame(spark, "a long, b long", edges)), "node").items():
         groups[row["component"]].add(node)
     assert set(map(frozenset, groups.values())) == brute_force.components(edges)
-    assert all(component in nodes for component, nodes in groups.items())
+    assert all(component == min(nodes) for component, nodes in groups.items())
 
 
 def test_page_rank_with_a_salted_hub_and_dead_ends(spark, rng):
@@ -127,7 +128,8 @@ def memberships(spark, groups):
 
 
 @pytest.mark.parametrize("piece_size, giant_size", [(256, 2000), (3, 2000), (3, 10), (2, 4)])
-def test_top_partners_are_exact(spark, rng, piece_size, giant_size):
+def test_top_partners_are_exact(spark, rng, monkeypatch, piece_size, giant_size):
+    monkeypatch.setattr(cooccurrence, "GROUPS_PER_TASK", 2 * piece_size)
     groups = groups_with_giants(rng, 18)
     shared = Counter(pair for items in groups.values() for pair in permutations(items, 2))
     ranked = defaultdict(list)
@@ -138,6 +140,20 @@ def test_top_partners_are_exact(spark, rng, piece_size, giant_size):
     assert sorted(tuples(result.select("item", "partner", "shared", "rank"))) == sorted(sum(ranked.values(), []))
 
 
+def test_any_number_of_giants_with_the_same_items_make_no_pair_lists(spark, monkeypatch):
+    list_counts, make_lists = [], cooccurrence._partner_lists
+
+    def counted_lists(*arguments):
+        list_counts.append((lists := make_lists(*arguments)).count())
+        return lists
+
+    monkeypatch.setattr(cooccurrence, "_partner_lists", counted_lists)
+    result = top_partners(memberships(spark, dict.fromkeys(range(20), range(8000))), 2, 2)
+    expected = [(item, partner, 20) for item in range(8000) for partner in [n for n in range(3) if n != item][:2]]
+    assert sorted(tuples(result.select("item", "partner", "shared"))) == expected
+    assert list_counts == [0, 0]
+
+
 @pytest.mark.parametrize("giant_size", [200, 8])
 def test_frequent_sets_are_exact(spark, rng, giant_size):
     groups = groups_with_giants(rng, 13)
@@ -149,17 +165,16 @@ def test_frequent_sets_are_exact(spark, rng, giant_size):
     assert sorted(tuples(frequent_sets(memberships(spark, groups), 3, giant_size))) == expected
 
 
-def test_communities_recover_from_wrong_seeds_despite_a_book_that_everyone_reads(spark, rng):
+def test_communities_stay_apart_despite_a_book_that_everyone_reads(spark, rng):
     edges = {(reader, 3 * rng.randrange(1, 15) + reader % 3) for reader in range(90) for _ in range(8)}
     edges |= {(reader, 0) for reader in range(90)}
-    seeds = [(book, (book + (book % 5 == 0)) % 3) for book in range(45)]
-    readers, books = two_sided_communities(
-        frame(spark, "reader long, book long", edges), frame(spark, "book long, community long", seeds)
-    )
+    readers, books = two_sided_communities(frame(spark, "reader long, book long", edges))
+    circles = set()
     for side in (readers, books.where("node > 0")):
         for node, row in keyed(side, "node").items():
-            assert row["community"] == node % 3
+            circles.add((row["community"], node % 3))
             assert row["degree"] - 1 <= row["inside"] <= row["degree"]
+    assert len(circles) == len(dict(circles)) == 3
 
 
 def test_step_function_takes_the_last_step_begun(spark):
