@@ -63,7 +63,7 @@ class HashArrays:
         rare = np.flatnonzero(codes == _RARE)
         rows = counts[:, np.concatenate([examples[by_frequency[:_RARE]], rare])]
         directory = offsets_of(np.bincount(slots, minlength=slot_count)).astype(np.uint32)
-        narrow_rows = rows.astype(np.min_scalar_type(rows.max(initial=0))).ravel()
+        narrow_rows = rows.astype(np.min_scalar_type(rows.max(initial=0))).T.ravel()
         arrays = _Shard(directory, low_halves[order], codes, rare.astype(np.uint32), narrow_rows)
 
         batch = pa.record_batch([list_array(array, np.array([0, len(array)])) for array in arrays], names=_Shard._fields)
@@ -78,17 +78,17 @@ class HashArrays:
 
         It is mistaken for a stored one with a chance of about 2 in 10^9.
         """
-        counts = np.zeros((self._width, len(keys)), np.int64)
+        answers, places, answered = [np.zeros((1, self._width), np.uint8)], np.zeros(len(keys), np.int32), 1
         for number, asked in positions_by_label(shards):
             shard = self._open(number)
             if len(shard.keys):
-                found, positions = _search(shard, keys[asked])
-                codes = shard.codes[positions].astype(np.int64)
-                is_rare = codes == _RARE
-                codes[is_rare] += np.searchsorted(shard.rare, positions[is_rare].astype(np.uint32))
-                for column, stored in zip(counts, shard.rows.reshape(self._width, -1)):
-                    column[asked[found]] = stored[codes]
-        return counts
+                found, positions = _search(shard, keys.take(asked))
+                codes = shard.codes.take(positions).astype(np.int64)
+                rare = np.flatnonzero(codes == _RARE)
+                codes[rare] += shard.rare.searchsorted(positions[rare].astype(np.uint32))
+                answers.append(shard.rows.reshape(-1, self._width).take(codes, axis=0))
+                places[asked.take(found)] = np.arange(answered, answered := answered + len(found))
+        return np.concatenate(answers).take(places, axis=0).T.astype(np.int64, order="C")
 
     def _path(self, shard: int) -> str:
         return f"{self._folder}/{shard}.arrow"
@@ -107,10 +107,11 @@ def _scaled(keys: np.ndarray, count: int) -> np.ndarray:
 def _search(shard: _Shard, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the keys are stored, and where: a binary search in each one's slot."""
     slots, wanted = _scaled(keys, len(shard.directory) - 1), keys.astype(np.uint32)
-    positions, last = shard.directory[slots].astype(np.int64), shard.directory[slots + 1].astype(np.int64) - 1
+    positions = shard.directory.take(slots).astype(np.int64)
+    last = shard.directory[1:].take(slots) - np.int64(1)
     is_filled = positions <= last
     for bit in reversed(range(int((last - positions).max(initial=0)).bit_length())):
         further = np.minimum(positions + (1 << bit), last)
-        positions += (further - positions) * (shard.keys[further] <= wanted)
+        positions += (further - positions) * (shard.keys.take(further, mode="clip") <= wanted)
     found = np.flatnonzero(is_filled & (shard.keys.take(positions, mode="clip") == wanted))
     return found, positions[found]

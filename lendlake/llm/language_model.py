@@ -183,16 +183,20 @@ class Scorer(_Tables):
     def _interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word, given that of the order below."""
         width, route = len(grams), self.route(grams)
-        contexts = np.empty((4, len(lower)), np.int64)
-        spread, local = np.flatnonzero(route.is_spread), np.flatnonzero(~route.is_spread)
-        contexts[:, spread] = self.total_of(route.contexts[spread])
-        contexts[:, local] = self.contexts[width].lookup(route.shards[local], route.contexts[local])
-        (counts,) = self.grams[width].lookup(route.shards, route.grams)
+        codes, examples = factorize(route.contexts)
+        is_spread = route.is_spread[examples]
+        spread, local = examples[is_spread], examples[~is_spread]
+        discount, totals, set_aside = self._discounts[width], np.empty(len(examples)), np.empty(len(examples))
+        for chosen, (total, once, twice, more) in (
+            (is_spread, self.total_of(route.contexts[spread])),
+            (~is_spread, self.contexts[width].lookup(route.shards[local], route.contexts[local])),
+        ):
+            # A context that was never seen hands everything down to the order below.
+            totals[chosen] = total + (total == 0)
+            set_aside[chosen] = discount[1] * once + discount[2] * twice + discount[3] * more + (total == 0)
 
-        discount = self._discounts[width]
-        set_aside = sum(discount[size] * contexts[size] for size in (1, 2, 3))
-        weight = counts - discount[np.minimum(counts, 3)] + set_aside * lower
-        return np.divide(weight, contexts[0], out=lower, where=contexts[0] > 0)
+        (counts,) = self.grams[width].lookup(route.shards, route.grams)
+        return (counts - discount.take(counts, mode="clip") + set_aside.take(codes) * lower) / totals.take(codes)
 
 
 def discounts(*counts_of_counts: int) -> np.ndarray:
