@@ -21,9 +21,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("query", choices=QUERIES)
     parser.add_argument("data_dir", help="the folder of the corpus tables")
     parser.add_argument("out", help="a new folder for the result")
+    parser.add_argument("--tokenizer-dir", help="the folder of the vocabulary files, in place of TOKENIZER_DIR")
+    parser.add_argument("--findings-file", help="reviewed findings for the secret scan, as JSON lines")
     arguments = parser.parse_args(argv)
+    query = QUERIES[arguments.query]
+    options = {name: value for name in ("tokenizer_dir", "findings_file") if (value := getattr(arguments, name))}
+    for name in options.keys() - inspect.signature(query).parameters:
+        parser.error(f"{arguments.query} takes no --{name.replace('_', '-')}")
     spark = SparkSession.getActiveSession() or build_session()
-    QUERIES[arguments.query](spark, arguments.data_dir).write.parquet(arguments.out)
+    query(spark, arguments.data_dir, **options).write.parquet(arguments.out)
 
 
 if __name__ == "__main__":

@@ -7,11 +7,11 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.llm.arrays import offsets_of, run_starts
+from lendlake.llm.expressions import column, without
 
 Tool = TypeVar("Tool")
 
@@ -22,17 +22,6 @@ TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TRANSFER_BYTES = 8 * MEGABYTE
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def without(names: Iterable[str], taken: Iterable[str]) -> list[str]:
-    """The column names that do not clash with any of `taken`. Spark ignores their case."""
-    lowered = {name.lower() for name in taken}
-    return [name for name in names if name.lower() not in lowered]
-
-
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:

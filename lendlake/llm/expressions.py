@@ -1,11 +1,22 @@
-"""Helpers for long column expressions over arrays."""
+"""Helpers for naming columns and for long column expressions over arrays."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def column(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def without(names: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """The column names that do not clash with any of `taken`. Spark ignores their case."""
+    lowered = {name.lower() for name in taken}
+    return [name for name in names if name.lower() not in lowered]
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once.
 

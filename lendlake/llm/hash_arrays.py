@@ -66,7 +66,8 @@ class HashArrays:
         narrow_rows = rows.astype(np.min_scalar_type(rows.max(initial=0))).T.ravel()
         arrays = _Shard(directory, low_halves[order], codes, rare.astype(np.uint32), narrow_rows)
 
-        batch = pa.record_batch([list_array(array, np.array([0, len(array)])) for array in arrays], names=_Shard._fields)
+        columns = [list_array(array, np.array([0, len(array)])) for array in arrays]
+        batch = pa.record_batch(columns, names=_Shard._fields)
         draft = f"{self._path(shard)}.{uuid.uuid4().hex}.draft"
         self._files.create_dir(self._folder)
         with self._files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:

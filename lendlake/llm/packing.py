@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendlake.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners, ranges
-from lendlake.llm.batches import MEGABYTE, column, map_batches, per_worker, slices, without
+from lendlake.llm.batches import MEGABYTE, map_batches, per_worker, slices
 from lendlake.llm.byte_bpe import TOKEN_ID, join_ids
+from lendlake.llm.expressions import column, without
 from lendlake.llm.grouping_ga import Island
 from lendlake.llm.words import Memo, cut_before, is_letter, is_space
 from lendlake.operators.frames import task_count

@@ -12,8 +12,8 @@ from lendlake.llm import additive_model
 from lendlake.llm.additive_model import AdditiveModel
 from lendlake.llm.arrays import flat_bytes, hash_spans, list_array, ranges, sums
 from lendlake.llm.batches import derive
+from lendlake.llm.stop_words import STOP_WORDS
 from lendlake.llm.words import (
-    STOP_WORDS,
     hash_words,
     is_capital,
     is_continuation,

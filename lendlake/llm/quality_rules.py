@@ -6,9 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import column, without
-from lendlake.llm.expressions import bind, share
-from lendlake.llm.words import STOP_WORDS
+from lendlake.llm.expressions import bind, column, share, without
+from lendlake.llm.stop_words import STOP_WORDS
 
 SPACES = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"

@@ -90,9 +90,13 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
-def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's candidates, the places of those that the forest takes for secrets, and its redacted text."""
-    scanned = secrets.scan(read_documents(spark, sf_dir), secrets.train(starter_findings(spark)), path="source")
+def secret_findings(spark: SparkSession, sf_dir: str, findings_file: str | None = None) -> DataFrame:
+    """Each document's candidates, the places of those that the forest takes for secrets, and its redacted text.
+
+    The forest learns from the reviewed findings in `findings_file`, or else from the starter findings.
+    """
+    findings = secrets.read_findings(spark, findings_file) if findings_file else starter_findings(spark)
+    scanned = secrets.scan(read_documents(spark, sf_dir), secrets.train(findings), path="source")
     count, places = F.size("secrets").cast("long"), F.to_json("secrets")
     return scanned.select("doc_id", "n_candidates", count.alias("n_secrets"), places.alias("secrets"), "redacted")
 

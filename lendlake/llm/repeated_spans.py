@@ -35,7 +35,8 @@ from lendlake.llm.arrays import (
     ranges,
     run_starts,
 )
-from lendlake.llm.batches import MEGABYTE, column, map_batches, slices, whole_groups, without
+from lendlake.llm.batches import MEGABYTE, map_batches, slices, whole_groups
+from lendlake.llm.expressions import column, without
 from lendlake.llm.suffix_sort import PrefixHashes, sort_suffixes
 from lendlake.llm.words import is_continuation
 from lendlake.operators.frames import task_count

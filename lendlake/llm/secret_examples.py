@@ -3,15 +3,17 @@
 Every value is random and made up; none has ever been a working credential.
 """
 
+import json
 import random
 import string
 from collections.abc import Callable
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.llm.secrets import DICTIONARY, HARMLESS_NAMES, SECRET_NAMES
+from lendlake.files import SharedPath
+from lendlake.llm.secrets import DICTIONARY, HARMLESS_NAMES, SECRET_NAMES, read_findings
+from lendlake.scratch import scratch_path
 
 EXAMPLES = 4000
 
@@ -27,12 +29,14 @@ def starter_findings(spark: SparkSession, count: int = EXAMPLES, seed: int = 0)
     """Findings of every kind in turn: `value`, the text `before` and `after` it, `path` and `is_secret`."""
     maker = _Maker(seed)
     kinds = [(kind, True) for kind in maker.secrets()] + [(kind, False) for kind in maker.look_alikes()]
-    rows = []
+    lines = []
     for number in range(count):
         kind, is_secret = kinds[number % len(kinds)]
         path = maker.choice(_PLAIN_PATHS + _CONFIG_PATHS + _EXAMPLE_PATHS)
-        rows.append({"path": path, **kind(), "is_secret": is_secret})
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+        lines.append(json.dumps({"path": path, **kind(), "is_secret": is_secret}))
+    location = scratch_path(spark, "findings")
+    SharedPath(spark, location).create_text("\n".join(lines))
+    return read_findings(spark, location)
 
 
 class _Maker(random.Random):

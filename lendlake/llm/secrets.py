@@ -10,12 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import column, without
-from lendlake.llm.expressions import bind, share, with_bound_columns
+from lendlake.llm.expressions import bind, column, share, with_bound_columns, without
 
+FINDINGS = "value string, before string, after string, path string, is_secret boolean"
 MAX_TRAINING_ROWS = 100_000
 TRAINING_TASKS = 4
 TREES = 25
@@ -67,6 +67,11 @@ class Forest:
         return F.expr(f"transform({feature_arrays}, x -> ({' + '.join(self.trees)}) / {len(self.trees)})")
 
 
+def read_findings(spark: SparkSession, path: str) -> DataFrame:
+    """Read reviewed findings from JSON lines with the keys of `FINDINGS`. An unreadable line is an error."""
+    return spark.read.schema(FINDINGS).json(path, mode="FAILFAST")
+
+
 def train(findings: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Forest:
     """Fit a forest to findings: a `value`, the text `before` and `after` it, its `path`, and `is_secret`.
 
