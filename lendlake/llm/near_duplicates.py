@@ -28,7 +28,7 @@ from lendlake.llm.words import hash_words, shingle_sets
 from lendlake.operators.components import connected_components
 from lendlake.operators.frames import broadcast_if_small, task_count
 from lendlake.operators.lookups import join_summary
-from lendlake.scratch import materialize, materialize_counted, materialize_measured
+from lendlake.scratch import materialize, materialize_alone, materialize_counted, materialize_measured
 
 # The chance that banding, and again that the estimate, loses a pair exactly at the threshold. It falls steeply above.
 MISS_RATE = 1e-6
@@ -79,9 +79,10 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, that have the smallest id of their group or no id."""
-    groups = find_near_duplicates(docs, similarity)
-    dropped, count = materialize_counted(groups.where(~F.col("kept")).select("doc_id"))
-    return docs.join(broadcast_if_small(dropped, count), docs["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = materialize_alone(
+        docs.sparkSession, lambda: find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
+    )
+    return docs.join(broadcast_if_small(dropped, dropped.count()), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
