@@ -5,6 +5,7 @@ All but the last return the columns of the documents table.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from lendlake.llm.corpus import END_ID, PACKING_TOKENIZER, read_documents, read_
 from lendlake.llm.near_duplicates import drop_near_duplicates
 from lendlake.llm.repeated_spans import remove_repeats
 from lendlake.llm.secret_examples import starter_findings
-from lendlake.scratch import materialize
+from lendlake.scratch import materialize_alone
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 BESIDE_TEXT = [name for name in COLUMNS if name != "text"]
@@ -68,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table. Each reads its predecessor's result from Parquet."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
