@@ -13,13 +13,15 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# Split a hot join key even where the next step then needs a shuffle of its own.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS: "true",
     # The JVM does not compile longer methods, which makes wide projections several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sketches per category and month fit in memory; beyond the default of 128 groups Spark would sort.
@@ -44,6 +46,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def expect_hot_keys(spark: SparkSession) -> None:
+    """Have a session that was built elsewhere split skewed joins too, unless it has its own setting for that."""
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
+
+
 def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     in_callers_job_group = inheritable_thread_target(spark)

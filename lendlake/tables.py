@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.loans import is_open
 from lendlake.operators.frames import empty_frame, union_all
 from lendlake.schema import BORROWINGS, TABLES, table_named
+from lendlake.session import expect_hot_keys
 from lendlake.snapshots import REMOVED, Snapshot, Write
 
 # Only open loans ever change. Keeping them apart means that no job rewrites the loan history,
@@ -41,6 +42,9 @@ class Tables:
     recorded_ids: Mapping[str, int] = field(default_factory=dict)
     pending: Mapping[str, Write] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        expect_hot_keys(self.spark)
+
     @classmethod
     def reading(cls, spark: SparkSession, read_table: Callable[[str], DataFrame]) -> Self:
         """Tables that are each fetched by name when a job first needs them."""

@@ -8,6 +8,7 @@ from lendlake.operators.lookups import join_summary
 from lendlake.operators.running import SLICE
 from lendlake.registry import QUERIES
 from lendlake.reports import loans
+from lendlake.session import SPLIT_HOT_KEYS
 from lendlake.snapshots import Snapshot
 from lendlake.sources.parquet import write_snapshot
 from tests.support import TODAY, sample_dir
@@ -38,6 +39,15 @@ def test_reports_and_audits_use_only_equi_joins_and_broadcast_no_table(spark, od
     assert all(SLICE in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
 
 
+def test_any_session_splits_hot_join_keys_unless_it_has_chosen_not_to(spark, odd_dir, configure):
+    configure({SPLIT_HOT_KEYS: "false"})
+    open_tables(spark, odd_dir)
+    assert spark.conf.get(SPLIT_HOT_KEYS) == "false"
+    spark.conf.unset(SPLIT_HOT_KEYS)
+    open_tables(spark, odd_dir)
+    assert spark.conf.get(SPLIT_HOT_KEYS) == "true"
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(QUERIES["overdue_report"](spark, odd_dir))
