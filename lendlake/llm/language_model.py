@@ -87,7 +87,8 @@ def train(
         raise FileExistsError(folder)
 
     with scratch_scope(spark):
-        counted = map_batches(texts, _count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+        per_batch = map_batches(texts, _count_words, "word long, count long")
+        counted = per_batch.groupBy("word").agg(F.sum("count").alias("count"))
         words, found = materialize_measured(counted, tokens=F.zeroifnull(F.sum("count")), words=F.count("*"))
         shard_counts = (max(1, math.ceil(found[name] / tokens_per_shard)) for name in ("words", "tokens"))
         model = LanguageModel(home.absolute(), order, found["tokens"], found["words"], *shard_counts)
@@ -116,6 +117,7 @@ class _Tables:
 
     A word has its id and count. An n-gram has its count, which below the highest order is the number of
     words seen before it. A context has the sum of its n-grams' counts, and how many are 1, 2 and more.
+    Most have a sum of 1; these are left out, since every context is also an n-gram of the order below.
     `totals` has the spread contexts, and under each order how many of its counts are 1, 2, 3 and 4.
     """
 
@@ -135,8 +137,8 @@ class _Tables:
 
     def longest_grams(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A column for each token: the ids before it and its own."""
-        places = ranges(0, np.diff(offsets))
-        return np.stack([np.where(places < back, START_ID, np.roll(ids, back)) for back in range(self.model.order)[::-1]])
+        places, distances = ranges(0, np.diff(offsets)), reversed(range(self.model.order))
+        return np.stack([np.where(places < back, START_ID, np.roll(ids, back)) for back in distances])
 
     def route(self, grams: np.ndarray) -> _Route:
         """A word whose rank is twice the shard count or more has too few tokens to fill half a shard."""
@@ -166,10 +168,11 @@ class Scorer(_Tables):
     def measure(self, texts: pa.Array) -> dict[str, np.ndarray]:
         ids, counts, codes, offsets = self.tokens(texts)
         outcomes = self.model.vocabulary_size + 1
-        probabilities = self._interpolate(ids[None], np.full(len(ids), 1 / outcomes))[codes]
+        per_word = self._interpolate(ids[None], np.full(len(ids), 1 / outcomes), np.ones(len(ids), bool))
+        probabilities, is_seen = (values[codes] for values in per_word)
         grams = self.longest_grams(ids[codes], offsets)
         for width in range(2, self.model.order + 1):
-            probabilities = self._interpolate(grams[-width:], probabilities)
+            probabilities, is_seen = self._interpolate(grams[-width:], probabilities, np.roll(is_seen, 1))
 
         lengths, scores = np.diff(offsets), sums(np.log10(probabilities), offsets)
         return {
@@ -180,23 +183,27 @@ class Scorer(_Tables):
             "perplexity": 10 ** (-scores / lengths),
         }
 
-    def _interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last word, given that of the order below."""
+    def _interpolate(
+        self, grams: np.ndarray, lower: np.ndarray, is_context_seen: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each n-gram's last word, given that of the order below, and whether it was seen."""
         width, route = len(grams), self.route(grams)
         codes, examples = factorize(route.contexts)
         is_spread = route.is_spread[examples]
         spread, local = examples[is_spread], examples[~is_spread]
+        spread_rows = self.total_of(route.contexts[spread])
+        local_rows = self.contexts[width].lookup(route.shards[local], route.contexts[local])
+        local_rows[:2] += is_context_seen[local] & (local_rows[0] == 0)
+
         discount, totals, set_aside = self._discounts[width], np.empty(len(examples)), np.empty(len(examples))
-        for chosen, (total, once, twice, more) in (
-            (is_spread, self.total_of(route.contexts[spread])),
-            (~is_spread, self.contexts[width].lookup(route.shards[local], route.contexts[local])),
-        ):
+        for chosen, (total, once, twice, more) in ((is_spread, spread_rows), (~is_spread, local_rows)):
             # A context that was never seen hands everything down to the order below.
             totals[chosen] = total + (total == 0)
             set_aside[chosen] = discount[1] * once + discount[2] * twice + discount[3] * more + (total == 0)
 
         (counts,) = self.grams[width].lookup(route.shards, route.grams)
-        return (counts - discount.take(counts, mode="clip") + set_aside.take(codes) * lower) / totals.take(codes)
+        smoothed = counts - discount.take(counts, mode="clip") + set_aside.take(codes) * lower
+        return smoothed / totals.take(codes), counts > 0
 
 
 def discounts(*counts_of_counts: int) -> np.ndarray:
@@ -272,6 +279,7 @@ def _store_order(model: LanguageModel, width: int, shard: int, blocks: pa.Table)
         return sum_equal(route.contexts[chosen].view(np.int64)[None], [own, own == 1, own == 2, own > 2])
 
     local = context_totals(~route.is_spread)
+    local = local[:, local[1] > 1]
     tables.contexts[width].write(shard, local[0].view(np.uint64), local[1:])
     counts_of_counts = [width, *(np.count_nonzero(counts == size) for size in (1, 2, 3, 4))]
     totals = np.column_stack([context_totals(route.is_spread), counts_of_counts])
