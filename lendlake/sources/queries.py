@@ -3,6 +3,7 @@
 Output goes to `store` or `folder`; without one it lasts only as long as the application.
 """
 
+import logging
 from datetime import date
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from lendlake.snapshots import Snapshot, Write
 from lendlake.sources import imports, json_lines, parquet, requests
 from lendlake.sources.parquet import open_tables, parquet_path
 
+log = logging.getLogger(__name__)
+
 # The dataset in which `assign_ids` reports each table's new last id.
 LAST_ASSIGNED_IDS = "last_assigned_ids"
 
@@ -66,4 +69,5 @@ def assign_ids(spark: SparkSession, data_dir: str, store: str | None = None) ->
     last_ids = spark.createDataFrame(pa.table({"table_name": list(issued), "last_id": list(issued.values())}))
     base = Snapshot.latest(spark, store or scratch_path(spark, "store"))
     base.publish({LAST_ASSIGNED_IDS: Write(last_ids, replaces=True)})
+    log.info("last issued ids: %s", issued)
     return numbered
