@@ -1,16 +1,19 @@
 """A weekly chart of the most lent books, from the stream of new loans."""
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendlake.operators.frames import top_per_group, union_all
-from lendlake.schema import BORROWINGS
-from lendlake.scratch import materialize
+from lendlake.operators.frames import by_key, top_per_group, union_all
+from lendlake.schema import BORROWINGS, DAY
+from lendlake.scratch import materialize_measured
 from lendlake.snapshots import Snapshot, Write
 from lendlake.streaming.runner import Stream
 
 WEEKLY_CHART = "weekly_chart"
+WEEKLY_LOANS = "weekly_loans"
 
 
 def weekly_chart(snapshot: Snapshot) -> DataFrame:
@@ -21,24 +24,28 @@ def weekly_chart(snapshot: Snapshot) -> DataFrame:
 def chart_loans(stream: Stream, feed: str, books: DataFrame, count: int = 10) -> StreamingQuery:
     """Keep the `count` most lent books of every week. A loan counts in its own week, however late it comes.
 
-    The counts are stream state. They only rise, so a book can enter the chart only in a batch that
-    changes its count, and each batch merges just those books with the stored chart.
+    Each batch adds its loans per week and book to the store, and ranks only the weeks that it touches.
+    No week ever closes, so as stream state these counts would fill a fixed number of tasks without end.
     """
+    titles, key = books.select("book_id", "title"), ["week_start", "book_id"]
+
+    def leaders(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["week_start"], [F.desc("times_borrowed"), "book_id"], count, "book_rank")
 
     def publish(base: Snapshot, batch: DataFrame) -> Snapshot:
-        # The state moves on only if the batch is read in full, which a join does not guarantee.
-        changed = materialize(batch)
-        contenders = (
-            union_all([weekly_chart(base), changed.join(books.select("book_id", "title"), "book_id")])
-            .groupBy("week_start", "book_id", "title")
-            .agg(F.max("times_borrowed").alias("times_borrowed"))
-        )
-        chart = top_per_group(contenders, ["week_start"], [F.desc("times_borrowed"), "book_id"], count, "book_rank")
-        return base.publish({WEEKLY_CHART: Write(chart, replaces=True)})
-
-    counts = (
-        stream.read(feed, BORROWINGS.struct)
-        .groupBy(F.trunc("borrow_date", "week").alias("week_start"), "book_id")
-        .agg(F.count("*").alias("times_borrowed"))
-    )
-    return stream.start("chart_stream", counts, publish, mode="update")
+        week = F.col("week_start")
+        counted = by_key(batch, batch.count(), *key).groupBy(key).agg(F.count("*").alias("loans"))
+        added, found = materialize_measured(counted, size=F.count("*"), weeks=F.to_json(F.collect_set(week)))
+        is_touched = week.isin([F.lit(day).cast(DAY) for day in json.loads(found["weeks"])]) | week.isNull()
+        earlier = base.read(WEEKLY_LOANS, added.schema).where(is_touched)
+
+        size = found["size"] + earlier.count() + titles.count()
+        per_book = by_key(earlier.unionByName(added), size, "book_id")
+        totals = per_book.groupBy(key).agg(F.sum("loans").alias("times_borrowed"))
+        titled = totals.join(by_key(titles, size, "book_id").distinct(), "book_id")
+        contenders = union_all([weekly_chart(base), leaders(titled)]).groupBy(*key, "title")
+        chart = leaders(contenders.agg(F.max("times_borrowed").alias("times_borrowed")))
+        return base.publish({WEEKLY_LOANS: Write(added), WEEKLY_CHART: Write(chart, replaces=True)})
+
+    loans = stream.read(feed, BORROWINGS.struct).select(F.trunc("borrow_date", "week").alias("week_start"), "book_id")
+    return stream.start("chart_stream", loans, publish)
