@@ -1,67 +1,67 @@
 """Weighted PageRank with the links shuffled once, however many iterations follow."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.frames import task_count
+from lendlake.operators.frames import tasks_for
+from lendlake.operators.parcels import EDGES_PER_BLOCK, Arrays, block_of, meet, places, receive, resident, send, sums
 from lendlake.scratch import materialize, materialize_measured
 
 LINKS_PER_TASK = 100_000
 
+_AMOUNTS = "node long, amount double"
+
 
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
-    """The `score` of every `node`, starting from 1 each, over `links` (source, target, weight).
+    """The `score` of every `node`, an integer id, starting from 1 each, over `links` (source, target, weight).
 
     A node without outgoing links hands its score to all nodes evenly. That share is whatever did not
     travel along a link, so it is one number per iteration and needs no pass of its own.
+
+    Links lie in the block of their source, which sends one sum per target. A source with more than
+    `links_per_task` links is spread over the following blocks too.
     """
-    node_count = nodes.count()
-    routes = _salted_routes(links, links_per_task)
-    routes = routes.repartition(task_count(nodes.sparkSession), "source", "salt").sortWithinPartitions("source", "salt")
-    routes.persist()
-    try:
-        received = routes.select("target", "target_salts", F.col("share").alias("amount")).limit(0)
-        floor = 1.0
+    spark, node_count = nodes.sparkSession, nodes.count()
+    links = links.select(F.col("source").cast("long"), F.col("target").cast("long"), F.col("weight").cast("double"))
+    blocks = tasks_for(spark, links.count(), EDGES_PER_BLOCK)
+    needed = F.least(F.ceil(F.count("*") / links_per_task), F.lit(blocks)).cast("int")
+    sources = links.groupBy("source").agg(F.sum("weight").alias("hub_weight"), needed.alias("salts"))
+    hubs = materialize(sources.where(F.col("salts") > 1))
+    home, salts = block_of(blocks, "source"), F.coalesce("salts", F.lit(1))
+    salted = links.join(hubs, "source", "left").fillna({"hub_weight": 0, "salts": 1}).dropna()
+    place = (home + F.pmod(F.hash("target"), salts)) % blocks
+    # Each block gets a zero amount, so that it works even when none of its sources has received anything.
+    zeros = spark.range(blocks, numPartitions=1).select("id", F.lit(0.0), F.col("id").cast("int"))
+
+    with resident(send(salted, place, blocks)) as routes:
+        received, floor = links.select("source", "weight").toDF("node", "amount").limit(0), 1.0
         for _ in range(iterations):
-            each_salt = F.explode(F.sequence(F.lit(0), F.col("target_salts") - 1)).alias("salt")
-            scores = received.select(F.col("target").alias("source"), each_salt, "amount")
-            # A score is floor + damping * amount. With the floor outside the sums, their code is generated once.
-            handed_on = floor * F.sum("share") + damping * F.sum(F.col("share") * F.zeroifnull("amount"))
+            copies = received.toDF("source", "amount").join(hubs, "source", "left")
+            scores = copies.select("source", "amount", F.explode(F.sequence(home, home + salts - 1)).alias("place"))
+            arrived = send(scores.union(zeros), F.col("place") % blocks, blocks)
+            handed_on = meet(routes, arrived, partial(_hand_on, floor, damping), _AMOUNTS)
             received, moved = materialize_measured(
-                routes.join(scores, ["source", "salt"], "left")
-                .groupBy("target", "target_salts")
-                .agg(handed_on.alias("amount")),
+                receive(send(handed_on, block_of(blocks, "node"), blocks), _add_up, _AMOUNTS),
                 total=F.zeroifnull(F.sum("amount")),
             )
             floor = 1 - damping * moved["total"] / max(node_count, 1)
-    finally:
-        routes.unpersist()
-    final = nodes.join(received.withColumnRenamed("target", "node"), "node", "left")
+    final = nodes.join(received, "node", "left")
     return final.select("node", (floor + damping * F.zeroifnull("amount")).alias("score"))
 
 
-def _salted_routes(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Each link's share of its source's score. A source with many links is spread over several salts.
+def _hand_on(floor: float, damping: float, links: Arrays, received: Arrays) -> list[np.ndarray]:
+    """What one block's links carry to each of their targets. A score is floor + damping * amount."""
+    sources, weights = sums(links["weight"], links["source"])
+    amounts = np.bincount(places(received["source"], sources) + 1, received["amount"], len(sources) + 1)[1:]
+    source = places(links["source"], sources)
+    share = links["weight"] / np.where(links["salts"] > 1, links["hub_weight"], weights[source])
+    return sums(share * (floor + damping * amounts)[source], links["target"])
 
-    A link also carries its target's number of salts, which tells how many copies of the target's
-    score the next iteration needs.
-    """
-    sources = materialize(
-        links.groupBy("source").agg(
-            F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / links_per_task).cast("int").alias("salts")
-        )
-    )
-    target_salts = sources.select(F.col("source").alias("target"), F.col("salts").alias("target_salts"))
-    return (
-        links.join(sources, "source")
-        .join(target_salts, "target", "left")
-        .select(
-            "source",
-            F.pmod(F.xxhash64("target"), "salts").cast("int").alias("salt"),
-            "target",
-            F.coalesce("target_salts", F.lit(1)).alias("target_salts"),
-            (F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-    )
+
+def _add_up(parts: Arrays) -> list[np.ndarray]:
+    return sums(parts["amount"], parts["node"])
