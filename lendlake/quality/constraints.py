@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.constraints import domain_faults, null_faults, unique_key, width_faults
 from lendlake.functions.text import used_width
-from lendlake.operators.frames import union_all
+from lendlake.operators.frames import by_key, union_all
 from lendlake.schema import INT, TABLES, Table
 from lendlake.scratch import materialize
 from lendlake.sources.imports import targets
@@ -102,13 +102,26 @@ def _sharing_a_value(keys: DataFrame) -> DataFrame:
 
 
 def broken_references(tables: Tables, table: Table, rows: DataFrame, *kept: str) -> DataFrame:
-    """The non-null references of `table` among `rows` that name no stored row."""
-    return union_all(
-        rows.where(F.col(field.name).isNotNull())
-        .join(tables[field.parent].select(field.name), field.name, "left_anti")
-        .select(*kept, F.lit(field.name).alias("column_name"), F.col(field.name).alias("missing_id"))
-        for field in table.references
-    )
+    """The non-null references of `table` among `rows`, which should be cheap to read twice, that name no stored row.
+
+    Each id is looked up once, however many rows name it. Missing ids are rare, and storing them first lets
+    Spark see that and spare `rows` a shuffle and a sort.
+    """
+
+    def named_by(name: str) -> DataFrame:
+        naming = rows.where(F.col(name).isNotNull())
+        return naming.select(*kept, F.lit(name).alias("column_name"), F.col(name).alias("missing_id"))
+
+    def unknown_ids(name: str, parent: str) -> DataFrame:
+        parents = tables[parent].select(F.col(name).alias("missing_id"))
+        size = parents.count()
+        named = by_key(named_by(name).select(reference).distinct(), size, "missing_id")
+        return named.join(by_key(parents, size, "missing_id"), "missing_id", "left_anti")
+
+    reference = ["column_name", "missing_id"]
+    missing = materialize(union_all(unknown_ids(field.name, field.parent) for field in table.references))
+    references = union_all(named_by(field.name) for field in table.references)
+    return references.join(missing, reference, "left_semi").select(*kept, *reference)
 
 
 def check_foreign_keys(tables: Tables, waiting: DataFrame) -> DataFrame:
