@@ -76,8 +76,9 @@ def run_import(
         tables, outcomes = load(Tables.in_snapshot(base), fresh.select(raw.columns), today)
         outcomes = outcomes.join(fresh.select("row_no", "payload", "digest"), "row_no")
         refused = outcomes.where(F.col("outcome") != LOADED).drop("new_id", "digest")
-        logs = {IMPORT_LOG: Write(outcomes.drop("fault", "payload")), QUARANTINED_IMPORTS: Write(refused)}
-        return tables.publish(base, logs)
+        # One log after the other: for rows held in memory, both would use the same `to_json` writer at once.
+        staged = base.stage({QUARANTINED_IMPORTS: Write(refused)})
+        return tables.publish(staged, {IMPORT_LOG: Write(outcomes.drop("fault", "payload"))})
 
 
 def _not_yet_imported(sent: DataFrame, log: DataFrame) -> DataFrame:
