@@ -169,5 +169,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name:28}{_summary(query)}" for name, query in QUERIES.items()))
         return
     logging.basicConfig()
-    logging.getLogger("lendlake").setLevel(logging.INFO)
-    command(SparkSession.getActiveSession() or build_session(), **arguments)
+    log = logging.getLogger("lendlake")
+    callers_level = log.level
+    log.setLevel(logging.INFO)
+    try:
+        command(SparkSession.getActiveSession() or build_session(), **arguments)
+    finally:
+        log.setLevel(callers_level)

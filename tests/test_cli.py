@@ -1,6 +1,7 @@
 """The command line, from table files to a store and back to an export."""
 
 import json
+import logging
 
 import pytest
 
@@ -36,3 +37,15 @@ def test_install_apply_stream_and_export(spark, odd, odd_dir, tmp_path):
 def test_an_option_that_a_query_does_not_take_is_refused(spark, odd_dir):
     with pytest.raises(SystemExit, match="does not take --today"):
         main(["run", "list_authors", odd_dir, "--today", "2024-03-15"])
+
+
+def test_a_command_reports_progress_and_leaves_the_log_level_as_it_was(spark, empty_dir, caplog):
+    caplog.set_level(logging.ERROR, "lendlake")
+    caplog.handler.setLevel(logging.INFO)
+    main(["run", "assign_ids", empty_dir])
+    assert "'books': 0" in caplog.text
+    assert logging.getLogger("lendlake").level == logging.ERROR
+
+    with pytest.raises(SystemExit):
+        main(["run", "list_authors", empty_dir, "--today", "2024-03-15"])
+    assert logging.getLogger("lendlake").level == logging.ERROR
